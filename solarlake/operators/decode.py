@@ -23,7 +23,11 @@ from solarlake.functions.payloads import (
 from solarlake.functions.time import parse_utc_instant
 from solarlake.schemas import HOURLY_VARIABLES, MEASURES, PERIOD_MINUTES
 
-HALF_HOUR = F.expr(f"INTERVAL {PERIOD_MINUTES} MINUTES")
+
+
+def half_hour() -> Column:
+    """The length of one settlement period, as an interval."""
+    return F.expr(f"INTERVAL {PERIOD_MINUTES} MINUTES")
 
 
 def with_generation_payload(responses: DataFrame) -> DataFrame:
@@ -137,7 +141,7 @@ def generation_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
         "row_index",
         "entity_type",
         _cell(row, F.col("_p_region_id")).try_cast("int").alias("region_id"),
-        (end - HALF_HOUR).alias("time"),
+        (end - half_hour()).alias("time"),
         end.alias("period_end_utc"),
         *[to_measure(_cell(row, F.col(f"_p_{m}"))).alias(m) for m in MEASURES],
         parse_utc_instant(_cell(row, F.col("_p_updated_gmt"))).alias("updated_gmt"),

@@ -32,8 +32,8 @@ from solarlake.schemas import OUTTURN_COLUMNS
 REGION = ["entity_type", "region_id"]
 PERIOD = ["entity_type", "region_id", "time"]
 
-# Latest date that stands in for "no time" so such rows sort after all others.
-_LAST_BUCKET = F.lit("9999-12-31").cast("date")
+# Latest date, standing in for "no time" so such rows sort after all others.
+LAST_BUCKET = "9999-12-31"
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def time_order(outturn: DataFrame) -> DataFrame:
     """
     bucketed = outturn.select(
         *REGION, "time", "generation_mw",
-        F.coalesce(utc_date("time"), _LAST_BUCKET).alias("_bucket"),
+        F.coalesce(utc_date("time"), F.lit(LAST_BUCKET).cast("date")).alias("_bucket"),
     )
     counts = bucketed.groupBy(*REGION, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*REGION).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

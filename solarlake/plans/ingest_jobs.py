@@ -120,8 +120,8 @@ def run_date_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DATE_CHUNKS_SQL = """
-SELECT order_id, CAST(i AS INTEGER) AS chunk_index, CAST(start_date + 365 * i AS DATE) AS chunk_start,
-       CAST(least(start_date + 365 * i + 364, end_date) AS DATE) AS chunk_end
+SELECT order_id, CAST(i AS INTEGER) AS chunk_index, start_date + CAST(365 * i AS INTEGER) AS chunk_start,
+       least(start_date + CAST(365 * i + 364 AS INTEGER), end_date) AS chunk_end
 FROM backfill_ranges, range(0, CAST(floor(date_diff('day', start_date, end_date) / 365) AS BIGINT) + 1) t(i)
 WHERE start_date <= end_date
 """

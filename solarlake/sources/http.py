@@ -16,6 +16,7 @@ Concurrency against the upstream API is capped by the partition count.
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -26,6 +27,7 @@ from datetime import datetime, timezone
 from typing import Any, Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -101,6 +103,20 @@ def fetch_one(
     return None, status, policy.max_attempts, error
 
 
+def _ship_by_value(*objects: object) -> None:
+    """Pickle this module and the callers' transport code by value.
+
+    Python workers then run the fetch loop without the package being
+    installed on executors, and nothing has to be copied to them by hand.
+    """
+    modules = {__name__} | {getattr(o, "__module__", None) or "" for o in objects}
+    for name in modules:
+        module = sys.modules.get(name)
+        if module is None or name in ("__main__", "builtins", "time") or name.startswith("pyspark"):
+            continue
+        cloudpickle.register_pickle_by_value(module)
+
+
 def fetch_requests(
     requests: DataFrame,
     transport_factory: Callable[[], Transport],
@@ -113,6 +129,7 @@ def fetch_requests(
     ``transport_factory`` is called once per task (it must be picklable);
     ``partitions`` caps how many requests are in flight at once.
     """
+    _ship_by_value(transport_factory, sleep)
     out_schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
     source = requests.repartition(partitions) if partitions else requests
 
