@@ -10,19 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarlake.functions.time import hours_between, utc_date
+from solarlake.functions.time import hours_between, parse_utc_instant, utc_date
 from solarlake.operators.settled import PERIOD, REGION, all_equal, settled_values, with_time
 
 
 def values_as_of(vintage: DataFrame, cutoff: str | None = None) -> DataFrame:
     """For each period, the value of the latest capture at or before ``cutoff``.
 
+    ``cutoff`` is ISO-8601 text; without a zone it is read as UTC.
     Late-landed captures count by ``captured_at_utc``, never by arrival
     order. Within one capture, the greatest value wins (nulls lowest).
     """
     rows = with_time(vintage)
     if cutoff is not None:
-        rows = rows.filter(F.col("captured_at_utc") <= F.lit(cutoff).cast("timestamp"))
+        rows = rows.filter(F.col("captured_at_utc") <= parse_utc_instant(F.lit(cutoff)))
     latest = F.max(F.struct("captured_at_utc", "generation_mw")).alias("latest")
     return rows.groupBy(*PERIOD).agg(latest).select(
         *PERIOD, "latest.generation_mw", "latest.captured_at_utc")
