@@ -3,6 +3,12 @@
 All work here is per response row: parse once, resolve header positions at
 the response level, then explode. Nothing shuffles, so decoding scales with
 the number of executors and one large response never meets another.
+
+Payload arrays are exploded with the ``_outer`` generators followed by a
+null filter on the generated position. A plain ``explode`` makes the
+optimizer infer ``size(array) > 0`` on its input and push that predicate
+below the parse, where it would re-evaluate ``from_json`` for every
+reference.
 """
 
 from __future__ import annotations
@@ -102,14 +108,14 @@ def decode_rows(parsed: DataFrame) -> DataFrame:
     rows = parsed.select(
         "response_id",
         F.col("payload.header").alias("header"),
-        F.posexplode("payload.rows").alias("row_index", "row"),
-    )
+        F.posexplode_outer("payload.rows").alias("row_index", "row"),
+    ).filter(F.col("row_index").isNotNull())
     return rows.select(
         "response_id",
         "row_index",
-        F.posexplode("header").alias("col_index", "name"),
+        F.posexplode_outer("header").alias("col_index", "name"),
         "row",
-    ).select(
+    ).filter(F.col("col_index").isNotNull()).select(
         "response_id", "row_index", "col_index", "name",
         F.get(F.col("row"), F.col("col_index")).alias("value"),
     )
@@ -132,8 +138,8 @@ def generation_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     positions = [F.array_position(header, n).alias(f"_p_{k}") for k, n in names.items()]
     exploded = parsed.select(
         "response_id", "entity_type", *carry, *positions,
-        F.posexplode("payload.rows").alias("row_index", "row"),
-    )
+        F.posexplode_outer("payload.rows").alias("row_index", "row"),
+    ).filter(F.col("row_index").isNotNull())
     row = F.col("row")
     end = parse_utc_instant(_cell(row, F.col("_p_datetime_gmt")))
     return exploded.select(
@@ -160,8 +166,8 @@ def coercion_report(parsed: DataFrame) -> DataFrame:
     located = parsed.select(
         "response_id",
         *[F.array_position(F.col("payload.header"), F.lit(n)).alias(f"_p_{n}") for n in names],
-        F.explode("payload.rows").alias("row"),
-    )
+        F.posexplode_outer("payload.rows").alias("_i", "row"),
+    ).filter(F.col("_i").isNotNull())
     row = F.col("row")
     cells = located.select(
         "response_id",
@@ -192,12 +198,12 @@ def decode_hourly(parsed: DataFrame) -> DataFrame:
     arrays = parsed.select(
         "response_id",
         hourly["time"].alias("times"),
-        F.explode(F.map_filter(hourly, lambda k, v: k != F.lit("time"))).alias("name", "values"),
-    )
+        F.explode_outer(F.map_filter(hourly, lambda k, v: k != F.lit("time"))).alias("name", "values"),
+    ).filter(F.col("name").isNotNull())
     return arrays.select(
         "response_id", "times", strip_lead_suffix(F.col("name")).alias("variable"),
-        F.posexplode("values").alias("pos", "value"),
-    ).select(
+        F.posexplode_outer("values").alias("pos", "value"),
+    ).filter(F.col("pos").isNotNull()).select(
         "response_id",
         parse_utc_instant(F.get(F.col("times"), F.col("pos"))).alias("time"),
         "variable",
@@ -227,8 +233,8 @@ def weather_rows(
         "response_id", "source", "lead_days", "region_id", *carry,
         F.col("payload.latitude").alias("body_latitude"),
         F.col("payload.longitude").alias("body_longitude"),
-        F.inline(hours),
-    )
+        F.posexplode_outer(hours).alias("_i", "_h"),
+    ).filter(F.col("_i").isNotNull()).select("*", "_h.*")
     return exploded.select(
         "response_id",
         parse_utc_instant(F.col("time_text")).alias("time"),
@@ -245,8 +251,8 @@ def weather_rows(
 def hourly_names(weather: DataFrame) -> DataFrame:
     """Every hourly array name other than 'time', with its source-neutral variable name."""
     hourly = F.from_json(F.col("body"), "struct<hourly:map<string,string>>")["hourly"]
-    names = weather.select("response_id", F.explode(F.map_keys(hourly)).alias("name"))
-    return names.filter(F.col("name") != "time").select(
+    names = weather.select("response_id", F.explode_outer(F.map_keys(hourly)).alias("name"))
+    return names.filter(F.col("name").isNotNull() & (F.col("name") != "time")).select(
         "response_id", "name", strip_lead_suffix(F.col("name")).alias("variable"))
 
 

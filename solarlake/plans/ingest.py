@@ -158,8 +158,8 @@ def boundary_rows(pv: DataFrame) -> DataFrame:
     rows = parsed.select(
         "response_id", "start_date",
         F.array_position(F.col("payload.header"), F.lit("datetime_gmt")).alias("_pos"),
-        F.explode("payload.rows").alias("row"),
-    )
+        F.posexplode_outer("payload.rows").alias("_i", "row"),
+    ).filter(F.col("_i").isNotNull())
     end = parse_utc_instant(F.when(F.col("_pos") > 0, F.get(F.col("row"), (F.col("_pos") - 1).cast("int"))))
     starts = rows.select("response_id", "start_date", (end - F.expr("INTERVAL 30 MINUTES")).alias("time"))
     early = starts.filter(F.col("time") < date_start_utc("start_date"))
@@ -189,8 +189,8 @@ def region_list_rows(pv: DataFrame) -> DataFrame:
         pos(F.concat(list_type, F.lit("_id"))).alias("_p_id"),
         pos(F.concat(list_type, F.lit("_name"))).alias("_p_name"),
         F.when(list_type == "gsp", pos(F.lit("pes_id"))).otherwise(F.lit(0)).alias("_p_parent"),
-        F.posexplode("payload.rows").alias("row_index", "row"),
-    )
+        F.posexplode_outer("payload.rows").alias("row_index", "row"),
+    ).filter(F.col("row_index").isNotNull())
 
     def cell(p: str) -> Column:
         return F.when(F.col(p) > 0, F.get(F.col("row"), (F.col(p) - 1).cast("int")))

@@ -34,12 +34,26 @@ def weather_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_bronze")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small, parse-heavy table at least one partition per core.
+
+    Landed responses are few rows of large JSON text; a small table can
+    arrive as one or two splits and leave the other cores idle while it is
+    parsed. Large tables already have many splits and are left untouched,
+    so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def pv_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pv_responses")
+    return spread(read_table(spark, data_dir, "pv_responses"))
 
 
 def weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weather_responses")
+    return spread(read_table(spark, data_dir, "weather_responses"))
 
 
 def backfill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
