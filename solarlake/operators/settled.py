@@ -228,6 +228,26 @@ def monthly_energy(outturn: DataFrame) -> DataFrame:
     )
 
 
+def region_energy_rankings(outturn: DataFrame) -> DataFrame:
+    """Regions ranked by specific yield (MWh per MWp of installed capacity) within each month.
+
+    Energy is as in :func:`monthly_energy`; capacity is the mean non-null
+    installed capacity of the region-month. Rank 1 is the best performer
+    among regions of the same entity type; ties share a rank. The ranking
+    window holds one row per region, so it is bounded by the region count.
+    """
+    rows = with_time(distinct_rows(outturn))
+    monthly = rows.groupBy(*REGION, utc_month("time").alias("month")).agg(
+        (F.sum("generation_mw") * 0.5).alias("energy_mwh"),
+        F.avg("installedcapacity_mwp").alias("capacity_mwp"),
+    ).filter(F.col("energy_mwh").isNotNull() & (F.col("capacity_mwp") > 0))
+    ranked = monthly.withColumn("yield_mwh_per_mwp", F.col("energy_mwh") / F.col("capacity_mwp"))
+    order = Window.partitionBy("entity_type", "month").orderBy(F.col("yield_mwh_per_mwp").desc())
+    return ranked.select(
+        *REGION, "month", "energy_mwh", "capacity_mwp", "yield_mwh_per_mwp",
+        F.rank().over(order).cast("int").alias("rank"))
+
+
 def daily_energy(outturn: DataFrame) -> DataFrame:
     """Energy and peak half-hour per region and UTC day."""
     rows = with_time(distinct_rows(outturn))

@@ -165,6 +165,21 @@ FROM (SELECT DISTINCT * FROM outturn_bronze) WHERE time IS NOT NULL GROUP BY ALL
 """
 
 
+def run_region_energy_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return settled.region_energy_rankings(outturn_lake(spark, data_dir))
+
+
+REGION_ENERGY_RANKINGS_SQL = f"""
+WITH m AS (
+  SELECT entity_type, region_id, {_MONTH} AS month, SUM(generation_mw) * 0.5 AS energy_mwh,
+         AVG(installedcapacity_mwp) AS capacity_mwp
+  FROM (SELECT DISTINCT * FROM outturn_bronze) WHERE time IS NOT NULL GROUP BY ALL)
+SELECT entity_type, region_id, month, energy_mwh, capacity_mwp, energy_mwh / capacity_mwp AS yield_mwh_per_mwp,
+       CAST(rank() OVER (PARTITION BY entity_type, month ORDER BY energy_mwh / capacity_mwp DESC) AS INTEGER) AS rank
+FROM m WHERE energy_mwh IS NOT NULL AND capacity_mwp > 0
+"""
+
+
 def run_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return settled.daily_energy(outturn_lake(spark, data_dir))
 
