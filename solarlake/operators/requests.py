@@ -73,13 +73,8 @@ def date_chunks(ranges: DataFrame, max_days: int = MAX_RANGE_DAYS) -> DataFrame:
         "chunk_end", F.least(F.date_add("chunk_start", max_days - 1), F.col("end_date")))
 
 
-def outturn_requests(ranges: DataFrame, base_url: str) -> DataFrame:
-    """One generation request per chunk of each valid range.
-
-    ``url`` is ``<base>/<entity>/<region>``; ``start``/``end`` cover whole
-    UTC days; ``extra_fields`` is comma-joined, all six when the list is
-    null and omitted (null) when it is empty.
-    """
+def outturn_request_rows(ranges: DataFrame, base_url: str) -> DataFrame:
+    """Generation requests with their context: order, chunk, entity type, region and days."""
     valid = backfill_checks(ranges).filter(F.col("error").isNull())
     chunks = date_chunks(valid)
     et = clean_entity_type(F.col("entity_type"))
@@ -91,9 +86,24 @@ def outturn_requests(ranges: DataFrame, base_url: str) -> DataFrame:
         F.concat(F.date_format("chunk_start", "yyyy-MM-dd"), F.lit("T00:00:00Z")).alias("start"),
         F.concat(F.date_format("chunk_end", "yyyy-MM-dd"), F.lit("T23:59:59Z")).alias("end"),
         F.when(F.size(fields) > 0, F.array_join(fields, ",")).alias("extra_fields"),
+        et.alias("entity_type"),
+        "region_id",
+        F.col("chunk_start").alias("start_date"),
+        F.col("chunk_end").alias("end_date"),
     )
 
 
+def outturn_requests(ranges: DataFrame, base_url: str) -> DataFrame:
+    """One generation request per chunk of each valid range.
+
+    ``url`` is ``<base>/<entity>/<region>``; ``start``/``end`` cover whole
+    UTC days; ``extra_fields`` is comma-joined, all six when the list is
+    null and omitted (null) when it is empty.
+    """
+    return outturn_request_rows(ranges, base_url).select(
+        "order_id", "chunk_index", "url", "start", "end", "extra_fields")
+
+
 def weather_request_checks(orders: DataFrame) -> DataFrame:
     """Validate weather orders by the dataset rules; ``error`` names the first failing rule."""
     src, lead = F.col("source"), F.col("lead_days")

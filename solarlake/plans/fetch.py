@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from solarlake.functions.keys import request_key
 from solarlake.operators.decode import with_generation_payload, with_weather_payload
-from solarlake.operators.requests import outturn_requests, weather_requests
+from solarlake.operators.requests import outturn_request_rows, weather_requests
 from solarlake.plans.lake import _exists, fresh_path
 from solarlake.schemas import PV_NAMESPACE, WEATHER_NAMESPACE
 from solarlake.sources.http import RetryPolicy, Transport, fetch_requests
@@ -33,14 +33,15 @@ WEATHER_ENDPOINTS = {
 
 
 def generation_request_table(ranges: DataFrame, base_url: str) -> DataFrame:
-    """Backfill ranges as keyed generation requests, one per chunk."""
-    reqs = outturn_requests(ranges, base_url)
+    """Backfill ranges as keyed generation requests, one per chunk, with chunk context."""
+    reqs = outturn_request_rows(ranges, base_url)
     params = F.to_json(F.struct(
         F.col("start"), F.col("end"), F.col("extra_fields")), {"ignoreNullFields": "true"})
     return reqs.select(
         F.lit(PV_NAMESPACE).alias("namespace"),
         request_key(F.col("url"), params).alias("request_key"),
         "url", params.alias("params"), F.lit(True).alias("cacheable"), "order_id", "chunk_index",
+        "entity_type", "region_id", "start_date", "end_date",
     )
 
 
@@ -82,12 +83,16 @@ def fetch_and_store(
 
     Outcomes land in a fresh staging folder first, so the HTTP calls run
     exactly once per run even though the result feeds several writes.
+    Request context columns travel with each outcome into the store; each
+    stored row gets a ``response_id`` hashed from its key and fetch time.
+    Keep one store per feed, since feeds carry different context columns.
     """
     spark = requests.sparkSession
     store = spark.read.parquet(store_path) if _exists(spark, store_path) else None
-    todo = missing_requests(requests, store).select("namespace", "request_key", "url", "params", "cacheable")
+    todo = missing_requests(requests, store).drop("order_id", "chunk_index")
     kwargs = {"sleep": sleep} if sleep is not None else {}
-    fetched = fetch_requests(todo, transport_factory, policy, partitions, **kwargs)
+    fetched = fetch_requests(todo, transport_factory, policy, partitions, **kwargs).withColumn(
+        "response_id", F.xxhash64("namespace", "request_key", "fetched_at"))
     staging = fresh_path(spark, "fetched")
     fetched.write.parquet(staging)
     outcomes = spark.read.parquet(staging)

@@ -230,3 +230,37 @@ def test_second_run_fetches_only_uncached_requests(spark, scratch):
     second = fetch.fetch_and_store(reqs, store, CountingTransport, sleep=no_wait)
     assert [r.cacheable for r in second.collect()] == [False]
     assert spark.read.parquet(store).count() == 1
+
+
+class GenerationTransport:
+    """Serves half-hourly rows for the requested days; the values are invented for the tests."""
+
+    def get(self, request):
+        import json as _json
+        params = _json.loads(request["params"])
+        entity, region = request["url"].rsplit("/", 2)[-2:]
+        start = dt.datetime.fromisoformat(params["start"].replace("Z", "+00:00"))
+        end = dt.datetime.fromisoformat(params["end"].replace("Z", "+00:00"))
+        rows, t = [], start + dt.timedelta(minutes=30)
+        while t <= end + dt.timedelta(seconds=1):
+            rows.append([int(region), t.strftime("%Y-%m-%dT%H:%M:%SZ"), 1.0])
+            t += dt.timedelta(minutes=30)
+        return 200, _json.dumps({"meta": [f"{entity}_id", "datetime_gmt", "generation_mw"], "data": rows})
+
+
+def test_backfill_job_rerun_fetches_nothing_and_keeps_the_lake(spark, scratch):
+    from solarlake.plans.backfill_jobs import backfill_outturn
+    ranges = spark.createDataFrame(
+        [(1, " PES", 10, dt.date(2025, 5, 30), dt.date(2025, 6, 1), None),
+         (2, "pes", 10, dt.date(2025, 5, 30), dt.date(2025, 6, 1), None),
+         (3, "gsp", 7, dt.date(2025, 6, 2), dt.date(2025, 6, 1), None)],
+        "order_id long, entity_type string, region_id int, start_date date, end_date date, "
+        "extra_fields array<string>")
+    args = (f"{scratch}/store", f"{scratch}/lake", GenerationTransport, "https://x.example/api")
+    first = backfill_outturn(ranges, *args, sleep=no_wait)
+    assert first.fetched.count() == 1 and first.quarantine.count() == 1
+    counts = month_counts(spark, f"{scratch}/lake")
+    assert counts == {(10, "2025-05"): 96, (10, "2025-06"): 48}
+    second = backfill_outturn(ranges, *args, sleep=no_wait)
+    assert second.fetched.count() == 0 and second.unserved_chunks.count() == 0
+    assert month_counts(spark, f"{scratch}/lake") == counts
