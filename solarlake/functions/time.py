@@ -64,6 +64,19 @@ def half_hour_slot(ts: Column | str) -> Column:
     return (F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)) / MICROS_PER_HALF_HOUR).cast("int")
 
 
+def utc_iso_text(ts: Column | str) -> Column:
+    """``yyyy-MM-ddTHH:mm:ssZ`` of an instant in UTC (seconds truncated)."""
+    seconds = (F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)) / 1_000_000).cast("long")
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"),
+        two((seconds / 3600).cast("long")), F.lit(":"), two(F.pmod(seconds / 60, 60).cast("long")), F.lit(":"),
+        two(F.pmod(seconds, 60)), F.lit("Z"))
+
+
 def date_start_utc(d: Column | str) -> Column:
     """00:00 UTC of a date, as an instant."""
     return F.timestamp_micros(F.unix_date(_col(d)).cast("long") * MICROS_PER_DAY)

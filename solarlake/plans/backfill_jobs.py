@@ -14,7 +14,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from solarlake.functions.time import parse_utc_instant
 from solarlake.operators.requests import backfill_checks, enforce
 from solarlake.plans import ingest, lake
 from solarlake.plans.fetch import fetch_and_store, generation_request_table
@@ -52,3 +54,37 @@ def backfill_outturn(
     served = ingest.outturn_backfill(valid.drop("error"), store)
     lake.merge_outturn(served.rows, lake_path)
     return BackfillRun(quarantine, fetched, served.unserved_chunks, served.rows)
+
+
+def capture_vintage(
+    regions: DataFrame,
+    captured_at: str,
+    landing_path: str,
+    table_path: str,
+    transport_factory: Callable[[], Transport],
+    base_url: str,
+    policy: RetryPolicy = RetryPolicy(),
+    partitions: int | None = None,
+    sleep: Callable[[float], None] | None = None,
+) -> DataFrame:
+    """Capture what is published now for every region and append it to the vintage table.
+
+    Responses land in ``landing_path`` (never in the cache store), stamped
+    with the one capture instant; the decoded rows are appended to the
+    vintage table, where a capture already present is skipped. Returns the
+    landed responses of this run. The same landing folder can feed the
+    streaming ingestion instead of this batch append.
+    """
+    from solarlake.plans.fetch import capture_request_table
+    from solarlake.sources.http import fetch_requests
+
+    spark = regions.sparkSession
+    requests = capture_request_table(regions, captured_at, base_url)
+    kwargs = {"sleep": sleep} if sleep is not None else {}
+    fetched = fetch_requests(requests, transport_factory, policy, partitions, **kwargs).withColumn(
+        "response_id", F.xxhash64("namespace", "request_key", "fetched_at"))
+    fetched.write.mode("append").parquet(landing_path)
+    landed = spark.read.parquet(landing_path).filter(
+        F.col("captured_at_utc") == parse_utc_instant(F.lit(captured_at)))
+    lake.append_vintage(ingest.vintage_capture(landed), table_path)
+    return landed

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarlake.functions.keys import request_key
+from solarlake.functions.time import parse_utc_instant, utc_iso_text
 from solarlake.operators.decode import with_generation_payload, with_weather_payload
 from solarlake.operators.requests import outturn_request_rows, weather_requests
 from solarlake.plans.lake import _exists, fresh_path
-from solarlake.schemas import PV_NAMESPACE, WEATHER_NAMESPACE
+from solarlake.schemas import EXTRA_FIELDS, PV_NAMESPACE, VINTAGE_NAMESPACE, WEATHER_NAMESPACE
 from solarlake.sources.http import RetryPolicy, Transport, fetch_requests
 
 # Default endpoint of each weather dataset.
@@ -45,6 +46,29 @@ def generation_request_table(ranges: DataFrame, base_url: str) -> DataFrame:
     )
 
 
+def capture_request_table(regions: DataFrame, captured_at: str, base_url: str) -> DataFrame:
+    """Requests for what is published now: the 24 hours before ``captured_at``, per region.
+
+    ``regions`` holds ``entity_type, region_id``. The capture instant is
+    fixed once by the caller and stamped on every request row, so all
+    regions of one run share it however long the fetch takes. Captures are
+    never cached.
+    """
+    at = parse_utc_instant(F.lit(captured_at))
+    start = utc_iso_text(at - F.expr("INTERVAL 24 HOURS"))
+    end = utc_iso_text(at)
+    et = F.lower(F.trim(F.col("entity_type")))
+    url = F.concat_ws("/", F.lit(base_url.rstrip("/")), et, F.col("region_id").cast("string"))
+    params = F.to_json(F.struct(start.alias("start"), end.alias("end"),
+                                F.lit(",".join(EXTRA_FIELDS)).alias("extra_fields")))
+    return regions.select(
+        F.lit(VINTAGE_NAMESPACE).alias("namespace"),
+        request_key(url, params).alias("request_key"),
+        url.alias("url"), params.alias("params"), F.lit(False).alias("cacheable"),
+        et.alias("entity_type"), "region_id", at.alias("captured_at_utc"),
+    ).dropDuplicates(["entity_type", "region_id"])
+
+
 def weather_request_table(orders: DataFrame, endpoints: dict[str, str] | None = None) -> DataFrame:
     """Valid weather orders as keyed requests to their dataset's endpoint."""
     endpoints = endpoints or WEATHER_ENDPOINTS

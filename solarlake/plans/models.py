@@ -7,8 +7,9 @@
   early captures published, again scored on held-out later periods.
 
 Both split by time rather than at random, so no held-out hour is
-predicted from a model that saw its neighbours, and both train with
-gradient-boosted trees, which Spark fits in parallel over partitions. The
+predicted from a model that saw its neighbours, and both train random
+forests: Spark grows all trees level by level in one pass over the
+partitions per level, so training cost does not grow with rounds. The
 returned DataFrame holds the held-out rows with the prediction beside the
 truth; :func:`holdout_error` summarises it.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,8 @@ def time_split(df: DataFrame, time_col: str, holdout: float = 0.2) -> tuple[Data
 
 def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
-    model = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="predicted",
-                         maxIter=30, maxDepth=5, seed=7)
+    model = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="predicted",
+                                  numTrees=40, maxDepth=8, seed=7)
     fitted = Pipeline(stages=[assembler, model]).fit(train)
     return fitted.transform(test).drop("features")
 

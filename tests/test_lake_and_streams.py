@@ -264,3 +264,19 @@ def test_backfill_job_rerun_fetches_nothing_and_keeps_the_lake(spark, scratch):
     second = backfill_outturn(ranges, *args, sleep=no_wait)
     assert second.fetched.count() == 0 and second.unserved_chunks.count() == 0
     assert month_counts(spark, f"{scratch}/lake") == counts
+
+
+def test_capture_job_stamps_one_instant_and_reruns_add_nothing(spark, scratch):
+    from solarlake.plans.backfill_jobs import capture_vintage
+    regions = spark.createDataFrame([("pes", 10), ("gsp", 7), ("pes", 10)], "entity_type string, region_id int")
+    at = "2025-05-01T13:05:00Z"
+    args = (f"{scratch}/landing", f"{scratch}/vintage", GenerationTransport, "https://x.example/api")
+    landed = capture_vintage(regions, at, *args, sleep=no_wait)
+    params = {r.params for r in landed.collect()}
+    assert params == {'{"start":"2025-04-30T13:05:00Z","end":"2025-05-01T13:05:00Z",'
+                      '"extra_fields":"capacity_mwp,installedcapacity_mwp,lcl_mw,ucl_mw,site_count,updated_gmt"}'}
+    table = lake.read_vintage_table(spark, f"{scratch}/vintage")
+    assert table.count() == 2 * 48
+    assert {r.captured_at_utc for r in table.collect()} == {dt.datetime(2025, 5, 1, 13, 5)}
+    capture_vintage(regions, at, *args, sleep=no_wait)
+    assert lake.read_vintage_table(spark, f"{scratch}/vintage").count() == 2 * 48
