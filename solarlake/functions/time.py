@@ -20,10 +20,6 @@ MICROS_PER_HALF_HOUR = 1_800_000_000
 ISO_INSTANT_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}:?\d{2})?$"
 )
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
-# A time of day without seconds, which Spark's cast only accepts without a zone.
-_DATE_ONLY = r"^(\d{4}-\d{2}-\d{2})(?=Z|[+-]\d{2}:?\d{2}$|$)"
-_MINUTES_ONLY = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?![:\d])"
 
 
 def _col(c: Column | str) -> Column:
@@ -96,9 +92,18 @@ def parse_utc_instant(text: Column | str) -> Column:
     """Parse ISO-8601 text as an instant; text without a zone is read as UTC.
 
     Anything that is not ISO date-time text gives null rather than failing
-    the job, and the session time zone never enters the result.
+    the job, and the session time zone never enters the result. One regular
+    expression checks the shape; the rest are fixed-position checks: a
+    missing time becomes 00:00:00, missing seconds become :00 (Spark's cast
+    only accepts minutes without a zone) and a missing zone becomes 'Z'.
     """
     t = F.trim(_col(text))
-    with_seconds = F.regexp_replace(F.regexp_replace(t, _DATE_ONLY, "$1T00:00:00"), _MINUTES_ONLY, "$1:00")
-    zoned = F.when(t.rlike(_ZONE_SUFFIX), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
-    return F.when(t.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
+    date_only = F.substring(t, 11, 1).isin("T", " ") == F.lit(False)
+    with_time = F.when(date_only, F.concat(F.substring(t, 1, 10), F.lit("T00:00:00"), F.substring(t, 11, 99)))
+    no_seconds = F.substring(t, 17, 1) != F.lit(":")
+    with_seconds = with_time.when(
+        no_seconds, F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 99))).otherwise(t)
+    tail = F.substring(with_seconds, 20, 99)
+    zoned = (F.instr(tail, "Z") > 0) | (F.instr(tail, "+") > 0) | (F.instr(tail, "-") > 0)
+    full = F.when(zoned, with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
+    return F.when(t.rlike(ISO_INSTANT_PATTERN), full.try_cast("timestamp"))

@@ -141,16 +141,20 @@ def generation_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
         F.posexplode_outer("payload.rows").alias("row_index", "row"),
     ).filter(F.col("row_index").isNotNull())
     row = F.col("row")
-    end = parse_utc_instant(_cell(row, F.col("_p_datetime_gmt")))
-    return exploded.select(
+    cells = exploded.select(
+        "response_id", "row_index", "entity_type", *carry,
+        *[_cell(row, F.col(f"_p_{k}")).alias(f"_t_{k}") for k in names],
+    )
+    end = parse_utc_instant(F.col("_t_datetime_gmt"))
+    return cells.select(
         "response_id",
         "row_index",
         "entity_type",
-        _cell(row, F.col("_p_region_id")).try_cast("int").alias("region_id"),
+        F.col("_t_region_id").try_cast("int").alias("region_id"),
         (end - half_hour()).alias("time"),
         end.alias("period_end_utc"),
-        *[to_measure(_cell(row, F.col(f"_p_{m}"))).alias(m) for m in MEASURES],
-        parse_utc_instant(_cell(row, F.col("_p_updated_gmt"))).alias("updated_gmt"),
+        *[to_measure(F.col(f"_t_{m}")).alias(m) for m in MEASURES],
+        parse_utc_instant(F.col("_t_updated_gmt")).alias("updated_gmt"),
         *carry,
     )
 
