@@ -89,7 +89,8 @@ def usable(df: DataFrame) -> DataFrame:
     ok = F.col("payload.problem").isNull()
     fields = F.col("payload")
     if "rows" in df.schema["payload"].dataType.fieldNames():
-        masked = fields.withField("rows", F.when(ok, F.col("payload.rows")))
+        masked = fields.withField("rows", F.when(ok, F.col("payload.rows"))).withField(
+            "header", F.when(ok, F.col("payload.header")))
     else:
         masked = fields.withField("hourly", F.when(ok, F.col("payload.hourly")))
     return df.withColumn("payload", masked)
@@ -164,17 +165,19 @@ def coercion_report(parsed: DataFrame) -> DataFrame:
 
     Cells are exploded where the payload sits and counted per response; the
     aggregation is partial (map-side), so one response's rows collapse to
-    one row per measure before any shuffle.
+    one row per measure before any shuffle. A payload with no data rows
+    still reports zeros for every measure its header holds.
     """
     names = (*MEASURES, "updated_gmt")
     located = parsed.select(
         "response_id",
         *[F.array_position(F.col("payload.header"), F.lit(n)).alias(f"_p_{n}") for n in names],
         F.posexplode_outer("payload.rows").alias("_i", "row"),
-    ).filter(F.col("_i").isNotNull())
+    )
     row = F.col("row")
     cells = located.select(
         "response_id",
+        F.col("_i").isNotNull().alias("_present"),
         F.explode(F.array(*[
             F.struct(
                 F.lit(n).alias("column"),
@@ -187,9 +190,10 @@ def coercion_report(parsed: DataFrame) -> DataFrame:
     junk = F.when(
         F.col("c.column") == "updated_gmt", text.isNotNull() & parse_utc_instant(text).isNull()
     ).otherwise(is_junk_measure(text))
+    present = F.col("_present")
     return cells.groupBy("response_id", F.col("c.column").alias("column")).agg(
-        F.sum(junk.cast("long")).alias("junk"),
-        F.sum(text.isNull().cast("long")).alias("nulls"),
+        F.sum((present & junk).cast("long")).alias("junk"),
+        F.sum((present & text.isNull()).cast("long")).alias("nulls"),
     )
 
 

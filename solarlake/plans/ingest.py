@@ -214,9 +214,12 @@ def region_list(pv: DataFrame) -> DataFrame:
 
 
 def gsp_parents(regions: DataFrame) -> DataFrame:
-    """``gsp_id -> pes_id`` from :func:`region_list_rows`: a GSP listed twice
-    keeps its first listed non-null parent."""
-    gsp = regions.filter(
-        (F.col("list_type") == "gsp") & F.col("region_id").isNotNull() & F.col("parent_pes_id").isNotNull())
+    """``gsp_id -> pes_id`` from :func:`region_list_rows`.
+
+    A GSP listed twice counts once, with the parent of its first listing;
+    a GSP whose first-listed parent is null has no parent.
+    """
+    gsp = regions.filter((F.col("list_type") == "gsp") & F.col("region_id").isNotNull())
     first = F.min_by("parent_pes_id", F.struct("response_id", "row_index"))
-    return gsp.groupBy(F.col("region_id").alias("gsp_id")).agg(first.alias("pes_id"))
+    return gsp.groupBy(F.col("region_id").alias("gsp_id")).agg(first.alias("pes_id")).filter(
+        F.col("pes_id").isNotNull())

@@ -72,7 +72,7 @@ def test_coercion_report(spark, request, folder):
         if problem is not None:
             continue
         for name in (*ref.MEASURES, "updated_gmt"):
-            if name not in header or not data:
+            if name not in header:
                 continue
             i = header.index(name)
             cells = [row[i] if i < len(row) else None for row in data]
