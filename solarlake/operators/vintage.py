@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarlake.functions.time import hours_between, parse_utc_instant, utc_date
+from solarlake.functions.time import hours_between, parse_utc_instant, utc_date, utc_hour_of_day
 from solarlake.operators.settled import PERIOD, REGION, all_equal, settled_values, with_time
 
 
@@ -117,3 +117,20 @@ def approx_distinct_periods(vintage: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.approx_count_distinct("time", rsd).alias("periods"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def capture_latency(vintage: DataFrame) -> DataFrame:
+    """How soon after a period ends it is first published, per region and UTC hour of day.
+
+    A period's latency is its first capture instant minus its end, in
+    hours. ``hour_of_day`` is the UTC hour of the period start; solar
+    periods around noon are revised most, so latency is reported by hour.
+    """
+    firsts = with_time(vintage).groupBy(*PERIOD).agg(
+        F.min("captured_at_utc").alias("first_captured_at"), F.min("period_end_utc").alias("period_end_utc"))
+    latency = hours_between("first_captured_at", "period_end_utc")
+    return firsts.groupBy(*REGION, utc_hour_of_day("time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("periods"),
+        F.avg(latency).alias("mean_latency_hours"),
+        F.max(latency).alias("max_latency_hours"),
+    )

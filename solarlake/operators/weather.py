@@ -49,8 +49,14 @@ def leak_free_features(weather: DataFrame, min_lead: int = 1) -> DataFrame:
     ).select("time", "source", "lead_days", "region_id", "shortwave_radiation", "temperature_2m")
 
 
-def forecast_skill(weather: DataFrame, variables: tuple[str, ...] = SKILL_VARIABLES) -> DataFrame:
-    """Bias, MAE and RMSE of each forecast source and lead against reanalysis."""
+def forecast_skill(
+    weather: DataFrame, variables: tuple[str, ...] = SKILL_VARIABLES, by_hour: bool = False
+) -> DataFrame:
+    """Bias, MAE and RMSE of each forecast source and lead against reanalysis.
+
+    With ``by_hour`` the errors are also split by UTC hour of day, since
+    radiation errors concentrate around solar noon.
+    """
     hourly = with_time(weather).groupBy(*SERIES, "time").agg(*[F.avg(v).alias(v) for v in variables])
     truth = hourly.filter((F.col("source") == "era5") & (F.col("lead_days") == 0)).select(
         "region_id", "time", *[F.col(v).alias(f"_era5_{v}") for v in variables])
@@ -62,9 +68,11 @@ def forecast_skill(weather: DataFrame, variables: tuple[str, ...] = SKILL_VARIAB
             F.struct(F.lit(v).alias("variable"), F.col(v).alias("f"), F.col(f"_era5_{v}").alias("t"))
             for v in variables
         ])).alias("p"),
-    ).select("source", "lead_days", "p.variable", (F.col("p.f") - F.col("p.t")).alias("d")).filter(
-        F.col("d").isNotNull())
-    return stacked.groupBy("source", "lead_days", "variable").agg(
+        *([utc_hour_of_day("time").alias("hour_of_day")] if by_hour else []),
+    ).select("source", "lead_days", *(["hour_of_day"] if by_hour else []), "p.variable",
+             (F.col("p.f") - F.col("p.t")).alias("d")).filter(F.col("d").isNotNull())
+    keys = ["source", "lead_days", *(["hour_of_day"] if by_hour else []), "variable"]
+    return stacked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("d").alias("bias"),
         F.avg(F.abs("d")).alias("mae"),

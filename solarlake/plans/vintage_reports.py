@@ -125,3 +125,20 @@ FROM pairs GROUP BY ALL
 
 def run_approx_distinct_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage.approx_distinct_periods(vintage_table(spark, data_dir))
+
+
+def run_capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vintage.capture_latency(vintage_table(spark, data_dir))
+
+
+CAPTURE_LATENCY_SQL = """
+WITH f AS (
+  SELECT entity_type, region_id, time, MIN(captured_at_utc) AS first_captured_at,
+         MIN(period_end_utc) AS period_end_utc
+  FROM vintage_bronze WHERE time IS NOT NULL GROUP BY ALL),
+l AS (SELECT entity_type, region_id, CAST(hour(timezone('UTC', time)) AS INTEGER) AS hour_of_day,
+             (epoch_us(first_captured_at) - epoch_us(period_end_utc)) / 3600000000.0 AS latency FROM f)
+SELECT entity_type, region_id, hour_of_day, COUNT(*) AS periods, AVG(latency) AS mean_latency_hours,
+       MAX(latency) AS max_latency_hours
+FROM l GROUP BY ALL
+"""

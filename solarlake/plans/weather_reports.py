@@ -71,6 +71,31 @@ FROM pairs GROUP BY ALL
 """
 
 
+def run_forecast_skill_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.forecast_skill(weather_lake(spark, data_dir), by_hour=True)
+
+
+FORECAST_SKILL_BY_HOUR_SQL = """
+WITH h AS (
+  SELECT source, lead_days, region_id, time, AVG(shortwave_radiation) AS shortwave_radiation,
+         AVG(temperature_2m) AS temperature_2m, AVG(cloud_cover) AS cloud_cover,
+         AVG(wind_speed_10m) AS wind_speed_10m
+  FROM weather_bronze WHERE time IS NOT NULL GROUP BY ALL),
+long AS (
+  UNPIVOT h ON shortwave_radiation, temperature_2m, cloud_cover, wind_speed_10m
+  INTO NAME variable VALUE value),
+pairs AS (
+  SELECT f.source, f.lead_days, CAST(hour(timezone('UTC', f.time)) AS INTEGER) AS hour_of_day, f.variable,
+         f.value - t.value AS d
+  FROM long f JOIN long t ON t.source = 'era5' AND t.lead_days = 0 AND t.region_id = f.region_id
+    AND t.time = f.time AND t.variable = f.variable
+  WHERE f.source <> 'era5')
+SELECT source, lead_days, hour_of_day, variable, COUNT(*) AS n, AVG(d) AS bias, AVG(abs(d)) AS mae,
+       sqrt(AVG(d * d)) AS rmse
+FROM pairs GROUP BY ALL
+"""
+
+
 def run_weather_coverage_for_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_coverage_for_generation(outturn_lake(spark, data_dir), weather_lake(spark, data_dir))
 

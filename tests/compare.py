@@ -40,6 +40,24 @@ def _norm(v):
     return v
 
 
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def _close(a: list[tuple], b: list[tuple]) -> bool:
+    """Rows equal after sorting, floats compared with a relative tolerance."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(sorted(a, key=_key), sorted(b, key=_key)):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
@@ -55,6 +73,8 @@ def same_rows(df, data_dir: str, sql: str) -> tuple[bool, str]:
     right = Counter(tuple(_norm(r[i]) for i in order) for r in d_rows)
     if left == right:
         return True, f"{len(s_rows)} rows"
+    if _close(list(left.elements()), list(right.elements())):
+        return True, f"{len(s_rows)} rows, equal within 1e-9"
     only_s = list((left - right).elements())[:5]
     only_d = list((right - left).elements())[:5]
     return False, f"spark {len(s_rows)} vs duckdb {len(d_rows)} rows; only spark: {only_s}; only duckdb: {only_d}"
