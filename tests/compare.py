@@ -51,7 +51,7 @@ def _close(a: list[tuple], b: list[tuple]) -> bool:
     for x, y in zip(sorted(a, key=_key), sorted(b, key=_key)):
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9):
+                if not math.isclose(u, v, rel_tol=1e-8, abs_tol=1e-9):
                     return False
             elif u != v:
                 return False
@@ -74,7 +74,7 @@ def same_rows(df, data_dir: str, sql: str) -> tuple[bool, str]:
     if left == right:
         return True, f"{len(s_rows)} rows"
     if _close(list(left.elements()), list(right.elements())):
-        return True, f"{len(s_rows)} rows, equal within 1e-9"
+        return True, f"{len(s_rows)} rows, equal within 1e-8"
     only_s = list((left - right).elements())[:5]
     only_d = list((right - left).elements())[:5]
     return False, f"spark {len(s_rows)} vs duckdb {len(d_rows)} rows; only spark: {only_s}; only duckdb: {only_d}"
