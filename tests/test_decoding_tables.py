@@ -265,3 +265,19 @@ def test_coordinate_drift(spark, request, folder):
                      "lat_offset": None if lat is None or r["latitude"] is None else lat - r["latitude"],
                      "lon_offset": None if lon is None or r["longitude"] is None else lon - r["longitude"]})
     _assert_same(ingest_jobs.run_coordinate_drift(spark, d), want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_weather_hourly_covers_every_usable_response(spark, request, folder):
+    from solarlake.plans import projections
+    d = request.getfixturevalue(folder)
+    want = []
+    for r in ref.rows(d, "weather_responses"):
+        problem, obj = ref.weather_check(r["status"], r["body"])
+        if problem is None:
+            hourly = {ref.strip_suffix(k): v for k, v in obj["hourly"].items()}
+            for t in hourly["time"]:
+                want.append({"response_id": r["response_id"], "time": ref.parse_instant(t), "source": r["source"],
+                             "lead_days": r["lead_days"] or 0, "latitude": obj.get("latitude"),
+                             "longitude": obj.get("longitude"), "region_id": r["region_id"]})
+    _assert_same(projections.run_weather_provenance(spark, d), want)
