@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from solarlake.plans import ingest_jobs
-from tests import reference_impl as ref
+from tests import plain_python as ref
 from tests.compare import _norm
 
 FOLDERS = ["sf01", "odd"]
