@@ -46,6 +46,22 @@ def run_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.coordinate_drift(weather_responses(spark, data_dir))
 
 
+COORDINATE_DRIFT_SQL = """
+SELECT response_id,
+       TRY_CAST(json_extract(body, '$.latitude') AS DOUBLE) - latitude AS lat_offset,
+       TRY_CAST(json_extract(body, '$.longitude') AS DOUBLE) - longitude AS lon_offset
+FROM weather_responses
+WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+STRIP_LEAD_SUFFIX_SQL = """
+SELECT response_id, name, regexp_replace(name, '_previous_day[0-9]+$', '') AS variable
+FROM (SELECT response_id, unnest(json_keys(body, '$.hourly')) AS name FROM weather_responses
+      WHERE json_valid(body) AND json_type(body, '$.hourly') = 'OBJECT')
+WHERE name <> 'time'
+"""
+
+
 def run_outturn_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.outturn_backfill(backfill_ranges(spark, data_dir), pv_responses(spark, data_dir)).rows
 
@@ -101,6 +117,21 @@ def run_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.request_keys(pv_responses(spark, data_dir), weather_responses(spark, data_dir))
 
 
+REQUEST_KEYS_SQL = """
+WITH r AS (SELECT response_id, url, params, request_key FROM pv_responses
+           UNION ALL SELECT response_id, url, params, request_key FROM weather_responses),
+k AS (
+  SELECT response_id, request_key,
+         '{"params": {' || COALESCE(array_to_string(list_transform(list_sort(json_keys(params)),
+             lambda x: '"' || x || '": ' || CAST(json_extract(params, '$."' || x || '"') AS VARCHAR)), ', '), '')
+         || '}, "url": "' || url || '"}' AS key_text
+  FROM r)
+SELECT response_id, substr(sha256(key_text), 1, 16) AS computed_key,
+       COALESCE(substr(sha256(key_text), 1, 16) = request_key, false) AS matches
+FROM k
+"""
+
+
 def run_backfill_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.backfill_checks(backfill_ranges(spark, data_dir)).select("order_id", "error")
 
@@ -133,6 +164,40 @@ def run_outturn_requests(
     return requests.outturn_requests(backfill_ranges(spark, data_dir), base_url)
 
 
+_VALID_CHUNKS_CTE = """
+valid AS (
+  SELECT order_id, lower(trim(entity_type)) AS entity, region_id, start_date, end_date, extra_fields
+  FROM backfill_ranges
+  WHERE lower(trim(entity_type)) IN ('pes', 'gsp') AND start_date <= end_date),
+chunks AS (
+  SELECT order_id, entity, region_id, extra_fields, CAST(i AS INTEGER) AS chunk_index,
+         start_date + CAST(365 * i AS INTEGER) AS chunk_start,
+         least(start_date + CAST(365 * i + 364 AS INTEGER), end_date) AS chunk_end
+  FROM valid, range(0, CAST(floor(date_diff('day', start_date, end_date) / 365) AS BIGINT) + 1) t(i))
+"""
+
+OUTTURN_REQUESTS_SQL = f"""
+WITH {_VALID_CHUNKS_CTE}
+SELECT order_id, chunk_index,
+       '{DEFAULT_GENERATION_BASE_URL}/' || entity || '/' || CAST(region_id AS VARCHAR) AS url,
+       strftime(chunk_start, '%Y-%m-%d') || 'T00:00:00Z' AS start,
+       strftime(chunk_end, '%Y-%m-%d') || 'T23:59:59Z' AS "end",
+       CASE WHEN extra_fields IS NULL
+            THEN 'capacity_mwp,installedcapacity_mwp,lcl_mw,ucl_mw,site_count,updated_gmt'
+            WHEN len(extra_fields) = 0 THEN NULL
+            ELSE array_to_string(extra_fields, ',') END AS extra_fields
+FROM chunks
+"""
+
+INCREMENTAL_FETCH_SQL = f"""
+WITH {_VALID_CHUNKS_CTE}
+SELECT DISTINCT entity AS entity_type, region_id, chunk_start, chunk_end FROM chunks c
+WHERE NOT EXISTS (SELECT 1 FROM pv_responses p
+                  WHERE p.namespace = 'pv_live' AND p.status = 200 AND p.entity_type = c.entity
+                    AND p.region_id = c.region_id AND p.start_date = c.chunk_start AND p.end_date = c.chunk_end)
+"""
+
+
 def run_weather_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.weather_request_checks(weather_orders(spark, data_dir)).select("order_id", "error")
 
@@ -154,6 +219,29 @@ def run_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.weather_requests(weather_orders(spark, data_dir))
 
 
+WEATHER_REQUESTS_SQL = """
+WITH valid AS (
+  SELECT * FROM weather_orders
+  WHERE source IN ('era5', 'historical_forecast', 'previous_runs', 'live_forecast')
+    AND CASE WHEN source = 'previous_runs' THEN lead_days BETWEEN 1 AND 7 ELSE lead_days IS NULL END
+    AND (source = 'live_forecast' OR (start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date))),
+v AS (SELECT *, COALESCE(variables, ['shortwave_radiation', 'direct_radiation', 'diffuse_radiation',
+        'direct_normal_irradiance', 'temperature_2m', 'relative_humidity_2m', 'dew_point_2m', 'cloud_cover',
+        'cloud_cover_low', 'cloud_cover_mid', 'cloud_cover_high', 'wind_speed_10m', 'surface_pressure',
+        'precipitation', 'is_day']) AS vars
+      FROM valid)
+SELECT order_id, source, latitude, longitude,
+       array_to_string(CASE WHEN source = 'previous_runs'
+                            THEN list_transform(vars, lambda x: x || '_previous_day' || CAST(lead_days AS VARCHAR))
+                            ELSE vars END, ',') AS hourly,
+       'UTC' AS timezone,
+       CASE WHEN source = 'live_forecast' THEN COALESCE(forecast_days, 3) END AS forecast_days,
+       CASE WHEN source <> 'live_forecast' THEN strftime(start_date, '%Y-%m-%d') END AS start_date,
+       CASE WHEN source <> 'live_forecast' THEN strftime(end_date, '%Y-%m-%d') END AS end_date
+FROM v
+"""
+
+
 def run_source_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.source_policy(weather_orders(spark, data_dir))
 
