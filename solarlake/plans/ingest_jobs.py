@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solarlake.operators import decode, requests, store
 from solarlake.plans import ingest
+from solarlake.schemas import MEASURES
 from solarlake.sources.tables import backfill_ranges, pv_responses, weather_orders, weather_responses
 
 # Default base of the generation endpoint; requests go to <base>/<entity>/<region>.
@@ -30,6 +31,121 @@ def run_payload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.payload_checks(pv_responses(spark, data_dir), weather_responses(spark, data_dir))
 
 
+# Shape checks of generation bodies (DuckDB): header is 'meta' when that key
+# exists, else 'Meta'; 'data' must be a list of lists; no row longer than the
+# header and, when there are rows, not all of them shorter.
+_GENERATION_CHECKS_CTE = """
+g0 AS (SELECT *, COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS is_object FROM pv_responses),
+g1 AS (
+  SELECT *,
+         CASE WHEN is_object THEN
+           CASE WHEN json_exists(body, '$.meta')
+                THEN CASE WHEN json_type(body, '$.meta') = 'ARRAY' THEN json_extract(body, '$.meta') END
+                WHEN json_type(body, '$.Meta') = 'ARRAY' THEN json_extract(body, '$.Meta') END
+         END AS header_json,
+         CASE WHEN is_object AND json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]') END AS rows
+  FROM g0),
+g2 AS (
+  SELECT *, list_transform(rows, lambda r: CASE WHEN json_type(r) = 'ARRAY' THEN json_array_length(r) END) AS widths
+  FROM g1),
+gen AS (
+  SELECT *, json_extract_string(header_json, '$[*]') AS header,
+         CASE WHEN status <> 200 THEN 'status'
+              WHEN NOT is_object THEN 'not json'
+              WHEN header_json IS NULL THEN 'no header'
+              WHEN rows IS NULL OR list_count(widths) < len(rows) THEN 'no data'
+              WHEN COALESCE(list_max(widths) > json_array_length(header_json), false)
+                OR (len(rows) > 0 AND list_max(widths) < json_array_length(header_json)) THEN 'row length'
+         END AS problem
+  FROM g2)
+"""
+
+# Shape checks of weather bodies (DuckDB).
+_WEATHER_CHECKS_CTE = """
+w0 AS (SELECT *, COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS is_object
+       FROM weather_responses),
+w1 AS (
+  SELECT *, CASE WHEN is_object AND json_type(body, '$.hourly') = 'OBJECT' THEN json_extract(body, '$.hourly') END
+              AS hourly
+  FROM w0),
+w2 AS (SELECT *, json_keys(hourly) AS names FROM w1),
+wx AS (
+  SELECT *,
+         CASE WHEN status <> 200 THEN 'status'
+              WHEN NOT is_object THEN 'not json'
+              WHEN hourly IS NULL OR len(names) = 0 THEN 'no hourly'
+              WHEN NOT list_contains(names, 'time') THEN 'no time'
+              WHEN list_bool_or(list_transform(names, lambda k:
+                     COALESCE(CASE WHEN json_type(hourly, '$."' || k || '"') = 'ARRAY'
+                                   THEN json_array_length(hourly, '$."' || k || '"') END, -1)
+                     <> json_array_length(hourly, '$.time'))) THEN 'array length'
+              WHEN len(list_distinct(list_transform(names, lambda k: regexp_replace(k, '_previous_day[0-9]+$', ''))))
+                     < len(names) THEN 'duplicate variable'
+         END AS problem
+  FROM w2)
+"""
+
+PAYLOAD_CHECKS_SQL = f"""
+WITH {_GENERATION_CHECKS_CTE}, {_WEATHER_CHECKS_CTE}
+SELECT response_id, 'generation' AS kind, problem FROM gen
+UNION ALL
+SELECT response_id, 'weather' AS kind, problem FROM wx
+"""
+
+# An ISO-8601 instant as text (DuckDB); text without a zone is read as UTC.
+_ISO = "'^\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?)?(Z|[+-]\\d{2}:?\\d{2})?$'"
+_DECIMAL = "'^\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*$'"
+
+
+def _instant_sql(text: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({text}), {_ISO}) THEN TRY_CAST(trim({text}) AS TIMESTAMPTZ) END"
+
+
+def _measure_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, {_DECIMAL}) AND isfinite(TRY_CAST(trim({text}) AS DOUBLE)) "
+            f"THEN TRY_CAST(trim({text}) AS DOUBLE) END")
+
+
+_CELL_NAMES = {"region_id": "entity_type || '_id'", "datetime_gmt": "'datetime_gmt'",
+               **{m: f"'{m}'" for m in MEASURES}, "updated_gmt": "'updated_gmt'"}
+
+def _normalised_cte(source: str) -> str:
+    """CTEs ending in ``normalised``: the outturn rows of the usable payloads in ``source``."""
+    texts = ", ".join(
+        f"json_extract_string(row, '$[' || CAST(list_position(header, {n}) - 1 AS VARCHAR) || ']') AS t_{k}"
+        for k, n in _CELL_NAMES.items())
+    measures = ", ".join(f"{_measure_sql('t_' + m)} AS {m}" for m in MEASURES)
+    return f"""
+cells AS (
+  SELECT response_id, entity_type, captured_at_utc, header, unnest(rows) AS row,
+         CAST(generate_subscripts(rows, 1) - 1 AS INTEGER) AS row_index
+  FROM {source}),
+texts AS (SELECT response_id, row_index, entity_type, captured_at_utc, {texts} FROM cells),
+parsed AS (
+  SELECT response_id, row_index, entity_type, TRY_CAST(t_region_id AS INTEGER) AS region_id,
+         {_instant_sql("t_datetime_gmt")} AS period_end_utc, {measures},
+         {_instant_sql("t_updated_gmt")} AS updated_gmt, captured_at_utc
+  FROM texts),
+normalised AS (
+  SELECT response_id, row_index, entity_type, region_id, period_end_utc - INTERVAL 30 MINUTE AS time,
+         period_end_utc, {", ".join(MEASURES)}, updated_gmt, captured_at_utc
+  FROM parsed)
+"""
+
+
+NORMALISE_OUTTURN_SQL = f"""
+WITH {_GENERATION_CHECKS_CTE},
+usable AS (
+  SELECT * FROM gen
+  WHERE problem IS NULL AND namespace IN ('pv_live', 'pv_live_vintage') AND NOT suffix(url, '_list')),
+{_normalised_cte("usable")}
+SELECT * FROM normalised
+"""
+
+_OUTTURN_COLUMNS = ("entity_type, region_id, time, period_end_utc, generation_mw, capacity_mwp, "
+                    "installedcapacity_mwp, lcl_mw, ucl_mw, site_count, updated_gmt")
+
+
 def run_decode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_rows(decode.usable(decode.with_generation_payload(pv_responses(spark, data_dir))))
 
@@ -197,6 +313,30 @@ WHERE NOT EXISTS (SELECT 1 FROM pv_responses p
                     AND p.region_id = c.region_id AND p.start_date = c.chunk_start AND p.end_date = c.chunk_end)
 """
 
+OUTTURN_BACKFILL_SQL = f"""
+WITH {_VALID_CHUNKS_CTE}, {_GENERATION_CHECKS_CTE},
+winners AS (
+  SELECT entity_type, region_id, start_date, end_date, arg_min(response_id, (fetched_at, response_id)) AS response_id
+  FROM gen WHERE namespace = 'pv_live' AND problem IS NULL GROUP BY ALL),
+served AS (
+  SELECT DISTINCT w.response_id FROM chunks c JOIN winners w
+    ON w.entity_type = c.entity AND w.region_id = c.region_id AND w.start_date = c.chunk_start
+   AND w.end_date = c.chunk_end),
+usable AS (SELECT * FROM gen WHERE response_id IN (SELECT response_id FROM served)),
+{_normalised_cte("usable")}
+SELECT {_OUTTURN_COLUMNS} FROM normalised WHERE time IS NOT NULL
+"""
+
+VINTAGE_CAPTURE_SQL = f"""
+WITH {_GENERATION_CHECKS_CTE},
+once AS (
+  SELECT MIN(response_id) AS response_id FROM pv_responses WHERE namespace = 'pv_live_vintage'
+  GROUP BY entity_type, region_id, captured_at_utc, body),
+usable AS (SELECT * FROM gen WHERE problem IS NULL AND response_id IN (SELECT response_id FROM once)),
+{_normalised_cte("usable")}
+SELECT {_OUTTURN_COLUMNS}, captured_at_utc FROM normalised WHERE time IS NOT NULL
+"""
+
 
 def run_weather_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.weather_request_checks(weather_orders(spark, data_dir)).select("order_id", "error")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlake.operators import decode, requests
-from solarlake.plans import ingest
+from solarlake.plans import ingest, ingest_jobs
 from solarlake.schemas import MEASURES, VINTAGE_NAMESPACE
 from solarlake.sources.tables import backfill_ranges, pv_responses, weather_orders, weather_responses
 
@@ -95,5 +95,8 @@ FROM weather_orders
 """
 
 
+UNION_CHUNKS_SQL = ingest_jobs.OUTTURN_BACKFILL_SQL
+
+
 def run_union_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.outturn_backfill(backfill_ranges(spark, data_dir), pv_responses(spark, data_dir)).rows
