@@ -398,3 +398,72 @@ SELECT order_id, source,
             THEN source = 'previous_runs' END AS needs_lead
 FROM weather_orders
 """
+
+
+DECODE_ROWS_SQL = f"""
+WITH {_GENERATION_CHECKS_CTE},
+r AS (SELECT response_id, header, unnest(rows) AS row, generate_subscripts(rows, 1) - 1 AS row_index
+      FROM gen WHERE problem IS NULL),
+c AS (SELECT response_id, row_index, row, unnest(header) AS name, generate_subscripts(header, 1) - 1 AS col_index
+      FROM r)
+SELECT response_id, CAST(row_index AS INTEGER) AS row_index, CAST(col_index AS INTEGER) AS col_index, name,
+       json_extract_string(row, '$[' || CAST(col_index AS VARCHAR) || ']') AS value
+FROM c
+"""
+
+_CHECKED_CTE = f"""
+{_GENERATION_CHECKS_CTE}, {_WEATHER_CHECKS_CTE},
+checked AS (
+  SELECT namespace, request_key, response_id, fetched_at, status, error, attempts,
+         namespace <> 'pv_live_vintage' AS cacheable, problem FROM gen
+  UNION ALL
+  SELECT 'weather', request_key, response_id, fetched_at, status, error, attempts,
+         source <> 'live_forecast', problem FROM wx)
+"""
+
+RAW_RESPONSE_STORE_SQL = f"""
+WITH {_CHECKED_CTE}
+SELECT namespace, request_key, arg_min(response_id, (fetched_at, response_id)) AS response_id,
+       MIN(fetched_at) AS fetched_at
+FROM checked WHERE problem IS NULL AND cacheable GROUP BY ALL
+"""
+
+FETCH_FAILURES_SQL = f"""
+WITH {_CHECKED_CTE}
+SELECT namespace, request_key, arg_max(status, (fetched_at, response_id)) AS last_status,
+       arg_max(error, (fetched_at, response_id)) AS last_error,
+       arg_max(attempts, (fetched_at, response_id)) AS attempts, COUNT(*) AS failed_rows
+FROM checked GROUP BY ALL HAVING bool_and(problem IS NOT NULL)
+"""
+
+COERCION_REPORT_SQL = f"""
+WITH {_GENERATION_CHECKS_CTE},
+u AS (SELECT response_id, header, rows FROM gen
+      WHERE problem IS NULL AND namespace IN ('pv_live', 'pv_live_vintage') AND NOT suffix(url, '_list')),
+n AS (SELECT response_id, header, rows,
+             unnest(['generation_mw', 'capacity_mwp', 'installedcapacity_mwp', 'lcl_mw', 'ucl_mw', 'site_count',
+                     'updated_gmt']) AS "column"
+      FROM u),
+held AS (SELECT *, list_position(header, "column") AS pos FROM n WHERE list_position(header, "column") IS NOT NULL),
+cells AS (SELECT response_id, "column",
+                 list_transform(rows, lambda r: json_extract_string(r, '$[' || CAST(pos - 1 AS VARCHAR) || ']'))
+                   AS texts
+          FROM held)
+SELECT response_id, "column",
+       CAST(len(list_filter(texts, lambda t: t IS NOT NULL AND CASE WHEN "column" = 'updated_gmt'
+              THEN ({_instant_sql("t")}) IS NULL ELSE ({_measure_sql("t")}) IS NULL END)) AS BIGINT) AS junk,
+       CAST(len(list_filter(texts, lambda t: t IS NULL)) AS BIGINT) AS nulls
+FROM cells
+"""
+
+BOUNDARY_ROWS_SQL = f"""
+WITH {_GENERATION_CHECKS_CTE},
+usable AS (
+  SELECT * FROM gen
+  WHERE problem IS NULL AND namespace = 'pv_live' AND start_date IS NOT NULL AND NOT suffix(url, '_list')),
+{_normalised_cte("usable")}
+SELECT n.response_id, p.start_date, COUNT(*) AS early_rows, MIN(n.time) AS earliest_time
+FROM normalised n JOIN pv_responses p USING (response_id)
+WHERE n.time < CAST(p.start_date AS TIMESTAMPTZ)
+GROUP BY ALL
+"""

@@ -97,6 +97,16 @@ FROM weather_orders
 
 UNION_CHUNKS_SQL = ingest_jobs.OUTTURN_BACKFILL_SQL
 
+# The single-rule views select from the normalised rows.
+def _normalised_columns(columns: str) -> str:
+    return ingest_jobs.NORMALISE_OUTTURN_SQL.replace("SELECT * FROM normalised", f"SELECT {columns} FROM normalised")
+
+
+REGION_KEY_SQL = _normalised_columns("response_id, row_index, entity_type, region_id")
+PERIOD_START_SQL = _normalised_columns("response_id, row_index, period_end_utc, time")
+REVISION_TIME_SQL = _normalised_columns("response_id, row_index, updated_gmt")
+COERCE_MEASURES_SQL = _normalised_columns("response_id, row_index, " + ", ".join(MEASURES))
+
 
 def run_union_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.outturn_backfill(backfill_ranges(spark, data_dir), pv_responses(spark, data_dir)).rows
