@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solarlake.operators import decode, requests, store
 from solarlake.plans import ingest
-from solarlake.schemas import MEASURES
+from solarlake.schemas import HOURLY_VARIABLES, MEASURES
 from solarlake.sources.tables import backfill_ranges, pv_responses, weather_orders, weather_responses
 
 # Default base of the generation endpoint; requests go to <base>/<entity>/<region>.
@@ -98,7 +98,9 @@ _DECIMAL = "'^\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*$'"
 
 
 def _instant_sql(text: str) -> str:
-    return f"CASE WHEN regexp_full_match(trim({text}), {_ISO}) THEN TRY_CAST(trim({text}) AS TIMESTAMPTZ) END"
+    zoned = (f"CASE WHEN regexp_matches(trim({text}), '(Z|[+-]\\d{{2}}:?\\d{{2}})$') THEN trim({text}) "
+             f"ELSE trim({text}) || 'Z' END")
+    return f"CASE WHEN regexp_full_match(trim({text}), {_ISO}) THEN TRY_CAST({zoned} AS TIMESTAMPTZ) END"
 
 
 def _measure_sql(text: str) -> str:
@@ -430,9 +432,9 @@ FROM checked WHERE problem IS NULL AND cacheable GROUP BY ALL
 
 FETCH_FAILURES_SQL = f"""
 WITH {_CHECKED_CTE}
-SELECT namespace, request_key, arg_max(status, (fetched_at, response_id)) AS last_status,
-       arg_max(error, (fetched_at, response_id)) AS last_error,
-       arg_max(attempts, (fetched_at, response_id)) AS attempts, COUNT(*) AS failed_rows
+SELECT namespace, request_key, arg_max_null(status, (fetched_at, response_id)) AS last_status,
+       arg_max_null(error, (fetched_at, response_id)) AS last_error,
+       arg_max_null(attempts, (fetched_at, response_id)) AS attempts, COUNT(*) AS failed_rows
 FROM checked GROUP BY ALL HAVING bool_and(problem IS NOT NULL)
 """
 
@@ -467,3 +469,73 @@ FROM normalised n JOIN pv_responses p USING (response_id)
 WHERE n.time < CAST(p.start_date AS TIMESTAMPTZ)
 GROUP BY ALL
 """
+
+
+def _weather_rows_cte(source: str) -> str:
+    """CTEs ending in ``wrows``: one wide row per hour of the usable payloads in ``source``."""
+    defaults = ", ".join(f"'{v}'" for v in HOURLY_VARIABLES)
+    lists = ", ".join(
+        f"CASE WHEN keys[{i + 1}] IS NOT NULL THEN json_extract_string(json_extract(hourly, '$.\"' || keys[{i + 1}] || '\"'), '$[*]') END"
+        f" AS l_{v}" for i, v in enumerate(HOURLY_VARIABLES))
+    values = ", ".join(f"TRY_CAST(l_{v}[j] AS DOUBLE) AS {v}" for v in HOURLY_VARIABLES)
+    return f"""
+wk AS (
+  SELECT *, json_extract_string(hourly, '$.time[*]') AS times,
+         list_transform([{defaults}], lambda v: list_filter(names,
+           lambda k: regexp_replace(k, '_previous_day[0-9]+$', '') = v)[1]) AS keys
+  FROM {source}),
+wl AS (SELECT response_id, source, lead_days, region_id, fetched_at, body, times, {lists} FROM wk),
+wj AS (SELECT *, unnest(times) AS t, generate_subscripts(times, 1) AS j FROM wl),
+wrows AS (
+  SELECT response_id, {_instant_sql("t")} AS time, {values}, source, COALESCE(lead_days, 0) AS lead_days,
+         TRY_CAST(json_extract(body, '$.latitude') AS DOUBLE) AS latitude,
+         TRY_CAST(json_extract(body, '$.longitude') AS DOUBLE) AS longitude, region_id, fetched_at
+  FROM wj)
+"""
+
+
+_WEATHER_COLUMNS = "time, " + ", ".join(HOURLY_VARIABLES) + ", source, lead_days, latitude, longitude, region_id"
+
+WEATHER_BACKFILL_SQL = f"""
+WITH {_WEATHER_CHECKS_CTE},
+winners AS (SELECT arg_min(response_id, (fetched_at, response_id)) AS response_id FROM wx
+            WHERE problem IS NULL AND source <> 'live_forecast' GROUP BY request_key),
+chosen AS (SELECT * FROM wx WHERE response_id IN (SELECT response_id FROM winners)),
+{_weather_rows_cte("chosen")}
+SELECT {_WEATHER_COLUMNS} FROM wrows
+"""
+
+LIVE_FORECAST_LATEST_SQL = f"""
+WITH {_WEATHER_CHECKS_CTE},
+live AS (SELECT * FROM wx WHERE problem IS NULL AND source = 'live_forecast'),
+{_weather_rows_cte("live")}
+SELECT region_id, time, MAX(fetched_at) AS fetched_at,
+       arg_max_null(shortwave_radiation, (fetched_at, response_id)) AS shortwave_radiation,
+       arg_max_null(temperature_2m, (fetched_at, response_id)) AS temperature_2m
+FROM wrows WHERE time IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_ROWS_STATEMENT = f"""
+WITH {_WEATHER_CHECKS_CTE},
+usable AS (SELECT * FROM wx WHERE problem IS NULL),
+{_weather_rows_cte("usable")}
+SELECT response_id, {_WEATHER_COLUMNS} FROM wrows
+"""
+
+HOURLY_PROVENANCE_STATEMENT = f"""
+WITH {_WEATHER_CHECKS_CTE},
+usable AS (SELECT * FROM wx WHERE problem IS NULL),
+{_weather_rows_cte("usable")}
+SELECT response_id, time, source, lead_days, latitude, longitude, region_id FROM wrows
+"""
+
+DECODE_HOURLY_SQL = f"""
+WITH {_WEATHER_CHECKS_CTE},
+v AS (SELECT response_id, name, json_extract_string(hourly, '$.time[*]') AS times,
+             json_extract_string(json_extract(hourly, '$."' || name || '"'), '$[*]') AS vals
+      FROM (SELECT response_id, hourly, unnest(names) AS name FROM wx WHERE problem IS NULL)
+      WHERE name <> 'time'),
+x AS (SELECT response_id, regexp_replace(name, '_previous_day[0-9]+$', '') AS variable,
+             unnest(times) AS t, unnest(vals) AS value FROM v)
+SELECT response_id, {_instant_sql("t")} AS time, variable, TRY_CAST(value AS DOUBLE) AS value FROM x
+"""

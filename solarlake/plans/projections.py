@@ -98,6 +98,10 @@ FROM weather_orders
 UNION_CHUNKS_SQL = ingest_jobs.OUTTURN_BACKFILL_SQL
 
 # The single-rule views select from the normalised rows.
+WEATHER_HOURLY_SQL = ingest_jobs.HOURLY_ROWS_STATEMENT
+WEATHER_PROVENANCE_SQL = ingest_jobs.HOURLY_PROVENANCE_STATEMENT
+
+
 def _normalised_columns(columns: str) -> str:
     return ingest_jobs.NORMALISE_OUTTURN_SQL.replace("SELECT * FROM normalised", f"SELECT {columns} FROM normalised")
 
