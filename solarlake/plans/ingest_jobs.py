@@ -539,3 +539,30 @@ x AS (SELECT response_id, regexp_replace(name, '_previous_day[0-9]+$', '') AS va
              unnest(times) AS t, unnest(vals) AS value FROM v)
 SELECT response_id, {_instant_sql("t")} AS time, variable, TRY_CAST(value AS DOUBLE) AS value FROM x
 """
+
+
+# Region-list rows (DuckDB): the earliest successful response per list url.
+REGION_LIST_ROWS_STATEMENT = f"""
+WITH {_GENERATION_CHECKS_CTE},
+lists AS (SELECT * FROM gen WHERE status = 200 AND regexp_matches(url, '/(pes|gsp)_list$')),
+firsts AS (SELECT arg_min(response_id, (fetched_at, response_id)) AS response_id FROM lists GROUP BY url),
+chosen AS (SELECT *, regexp_extract(url, '/(pes|gsp)_list$', 1) AS list_type FROM lists
+           WHERE problem IS NULL AND response_id IN (SELECT response_id FROM firsts)),
+r AS (SELECT response_id, list_type, header, unnest(rows) AS row, generate_subscripts(rows, 1) - 1 AS row_index
+      FROM chosen),
+t AS (SELECT response_id, row_index, list_type,
+             json_extract_string(row, '$[' || CAST(list_position(header, list_type || '_id') - 1 AS VARCHAR) || ']')
+               AS t_id,
+             json_extract_string(row, '$[' || CAST(list_position(header, list_type || '_name') - 1 AS VARCHAR) || ']')
+               AS region_name,
+             CASE WHEN list_type = 'gsp' THEN json_extract_string(
+               row, '$[' || CAST(list_position(header, 'pes_id') - 1 AS VARCHAR) || ']') END AS t_parent
+      FROM r)
+SELECT list_type, TRY_CAST(TRY_CAST(t_id AS DOUBLE) AS INTEGER) AS region_id, region_name,
+       TRY_CAST(TRY_CAST(t_parent AS DOUBLE) AS INTEGER) AS parent_pes_id, response_id, row_index
+FROM t
+"""
+
+REGION_LIST_SQL = f"""
+SELECT list_type, region_id, region_name, parent_pes_id FROM ({REGION_LIST_ROWS_STATEMENT})
+"""

@@ -102,6 +102,14 @@ WEATHER_HOURLY_SQL = ingest_jobs.HOURLY_ROWS_STATEMENT
 WEATHER_PROVENANCE_SQL = ingest_jobs.HOURLY_PROVENANCE_STATEMENT
 
 
+CAPTURE_STAMP_SQL = f"""
+WITH {ingest_jobs._GENERATION_CHECKS_CTE},
+usable AS (SELECT * FROM gen WHERE problem IS NULL AND namespace = 'pv_live_vintage'),
+{ingest_jobs._normalised_cte("usable")}
+SELECT response_id, row_index, entity_type, region_id, time, captured_at_utc FROM normalised
+"""
+
+
 def _normalised_columns(columns: str) -> str:
     return ingest_jobs.NORMALISE_OUTTURN_SQL.replace("SELECT * FROM normalised", f"SELECT {columns} FROM normalised")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solarlake.operators import settled
+from solarlake.plans import ingest_jobs
 from solarlake.plans.ingest import gsp_parents, region_list_rows
 from solarlake.sources.tables import outturn_lake, pv_responses
 
@@ -258,3 +259,20 @@ FROM nat n LEFT JOIN areas a USING (time)
 def run_gsp_pes_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     parents = gsp_parents(region_list_rows(pv_responses(spark, data_dir)))
     return settled.gsp_pes_reconciliation(outturn_lake(spark, data_dir), parents)
+
+
+GSP_PES_RECONCILIATION_SQL = f"""
+WITH {_SETTLED_CTE},
+rl AS ({ingest_jobs.REGION_LIST_ROWS_STATEMENT}),
+parents AS (
+  SELECT region_id AS gsp_id, arg_min_null(parent_pes_id, (response_id, row_index)) AS pes_id FROM rl
+  WHERE list_type = 'gsp' AND region_id IS NOT NULL GROUP BY 1),
+pes AS (SELECT region_id AS pes_id, time, settled_mw AS pes_mw FROM settled
+        WHERE entity_type = 'pes' AND settled_mw IS NOT NULL),
+sums AS (
+  SELECT p.pes_id, s.time, SUM(s.settled_mw) AS gsp_sum_mw, COUNT(*) AS gsp_count
+  FROM settled s JOIN parents p ON s.region_id = p.gsp_id
+  WHERE s.entity_type = 'gsp' AND s.settled_mw IS NOT NULL AND p.pes_id IS NOT NULL GROUP BY ALL)
+SELECT pes_id, time, pes_mw, gsp_sum_mw, gsp_count, pes_mw - gsp_sum_mw AS diff_mw
+FROM pes JOIN sums USING (pes_id, time)
+"""
