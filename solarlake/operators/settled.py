@@ -101,19 +101,23 @@ def _month_bounds(month: Column) -> tuple[Column, Column]:
 def missing_periods(outturn: DataFrame) -> DataFrame:
     """Half-hour starts absent from each stored region-month.
 
-    Expected periods are generated per region-month (at most 1,488) and
-    anti-joined on the full period key, which spreads even a hot region.
+    One aggregation per region-month collects the half-hour starts present
+    (a set of at most 1,488 values, since only aligned half-hours can be
+    missing ones) and subtracts it from the month's expected sequence, so
+    the job needs one shuffle of pre-aggregated sets and no join. A hot
+    region is spread over its months; unaligned times never enter the set.
     """
-    present = with_time(outturn).select(*PERIOD).distinct()
-    months = present.select(*REGION, utc_month("time").alias("month")).distinct()
+    micros = F.unix_micros("time")
+    aligned = F.when(F.pmod(micros, F.lit(MICROS_PER_HALF_HOUR)) == 0, micros)
+    present = with_time(outturn).groupBy(*REGION, utc_month("time").alias("month")).agg(
+        F.collect_set(aligned).alias("_present"))
     start, end = _month_bounds(F.col("month"))
     start_us = F.unix_date(start).cast("long") * MICROS_PER_DAY
     end_us = F.unix_date(end).cast("long") * MICROS_PER_DAY - MICROS_PER_HALF_HOUR
-    expected = months.select(
-        *REGION,
-        F.explode(F.sequence(start_us, end_us, F.lit(MICROS_PER_HALF_HOUR))).alias("us"),
-    ).select(*REGION, F.timestamp_micros("us").alias("time"))
-    return expected.join(present, on=PERIOD, how="left_anti")
+    expected = F.sequence(start_us, end_us, F.lit(MICROS_PER_HALF_HOUR))
+    missing = F.array_except(expected, F.col("_present"))
+    return present.select(*REGION, F.explode(missing).alias("us")).select(
+        *REGION, F.timestamp_micros("us").alias("time"))
 
 
 def data_completeness(outturn: DataFrame) -> DataFrame:
