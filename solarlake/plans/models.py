@@ -28,7 +28,7 @@ from solarlake.operators.weather import day_ahead_features
 from solarlake.sources.tables import outturn_lake, vintage_table, weather_lake
 
 WEATHER_FEATURES = ["shortwave_radiation", "temperature_2m", "cloud_cover", "hour_of_day", "month", "region_id"]
-CAPTURE_FEATURES = ["first_mw", "last_mw", "first_age_hours", "captures", "hour_of_day", "region_id"]
+CAPTURE_FEATURES = ["first_mw", "last_mw", "first_age_hours", "captures", "hour_of_day", "region_id", "early_change"]
 
 
 def time_split(df: DataFrame, time_col: str, holdout: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -74,22 +74,29 @@ def capture_features(vintage: DataFrame, outturn: DataFrame) -> DataFrame:
         ((-F.col("f.k") - F.unix_micros("f.period_end_utc")) / 3.6e9).alias("first_age_hours"),
         F.col("captures").cast("double").alias("captures"),
         utc_hour_of_day("time").alias("hour_of_day"),
+        (F.col("l.generation_mw") - F.col("f.generation_mw")).alias("early_change"),
     )
     return features.join(settled_values(outturn), ["entity_type", "region_id", "time"]).filter(
         F.col("settled_mw").isNotNull())
 
 
 def settled_value_model(vintage: DataFrame, outturn: DataFrame, holdout: float = 0.2) -> DataFrame:
-    """Held-out periods with ``settled_mw`` and the predicted settled value."""
+    """Held-out periods with ``settled_mw`` and the predicted settled value.
+
+    The model learns the revision still to come (settled minus latest
+    published value) rather than the value itself, so one model serves
+    regions whose output differs by orders of magnitude.
+    """
     rows = capture_features(vintage, outturn).na.drop(subset=CAPTURE_FEATURES).withColumn(
-        "region_id", F.col("region_id").cast("double"))
+        "region_id", F.col("region_id").cast("double")).withColumn(
+        "revision", F.col("settled_mw") - F.col("last_mw"))
     train, test = time_split(rows, "time", holdout)
     if train.isEmpty() or test.isEmpty():
         return test.select("entity_type", F.col("region_id").cast("int"), "time", "first_mw", "settled_mw",
                            F.lit(None).cast("double").alias("predicted_mw"))
-    scored = _fit_and_score(train, test, CAPTURE_FEATURES, "settled_mw")
+    scored = _fit_and_score(train, test, CAPTURE_FEATURES, "revision")
     return scored.select("entity_type", F.col("region_id").cast("int").alias("region_id"), "time", "first_mw",
-                         "settled_mw", F.col("predicted").alias("predicted_mw"))
+                         "settled_mw", (F.col("last_mw") + F.col("predicted")).alias("predicted_mw"))
 
 
 def holdout_error(scored: DataFrame, truth: str, predicted: str = "predicted_mw") -> DataFrame:
