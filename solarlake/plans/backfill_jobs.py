@@ -47,7 +47,7 @@ def backfill_outturn(
     valid, quarantine = enforce(backfill_checks(ranges), on_error)
     requests = generation_request_table(valid.drop("error"), base_url)
     fetched = fetch_and_store(requests, store_path, transport_factory, policy, partitions, sleep)
-    store = spark.read.parquet(store_path) if lake._exists(spark, store_path) else None
+    store = spark.read.parquet(store_path) if lake.path_exists(spark, store_path) else None
     if store is None:
         empty = requests.limit(0)
         return BackfillRun(quarantine, fetched, empty, empty)

@@ -20,7 +20,7 @@ from solarlake.functions.keys import request_key
 from solarlake.functions.time import parse_utc_instant, utc_iso_text
 from solarlake.operators.decode import with_generation_payload, with_weather_payload
 from solarlake.operators.requests import outturn_request_rows, weather_requests
-from solarlake.plans.lake import _exists, fresh_path
+from solarlake.plans.lake import fresh_path, path_exists
 from solarlake.schemas import EXTRA_FIELDS, PV_NAMESPACE, VINTAGE_NAMESPACE, WEATHER_NAMESPACE
 from solarlake.sources.http import RetryPolicy, Transport, fetch_requests
 
@@ -112,7 +112,7 @@ def fetch_and_store(
     Keep one store per feed, since feeds carry different context columns.
     """
     spark = requests.sparkSession
-    store = spark.read.parquet(store_path) if _exists(spark, store_path) else None
+    store = spark.read.parquet(store_path) if path_exists(spark, store_path) else None
     todo = missing_requests(requests, store).drop("order_id", "chunk_index")
     kwargs = {"sleep": sleep} if sleep is not None else {}
     fetched = fetch_requests(todo, transport_factory, policy, partitions, **kwargs).withColumn(

@@ -34,7 +34,7 @@ def run_payload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 # Shape checks of generation bodies (DuckDB): header is 'meta' when that key
 # exists, else 'Meta'; 'data' must be a list of lists; no row longer than the
 # header and, when there are rows, not all of them shorter.
-_GENERATION_CHECKS_CTE = """
+GENERATION_CHECKS_CTE = """
 g0 AS (SELECT *, COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS is_object FROM pv_responses),
 g1 AS (
   SELECT *,
@@ -61,7 +61,7 @@ gen AS (
 """
 
 # Shape checks of weather bodies (DuckDB).
-_WEATHER_CHECKS_CTE = """
+WEATHER_CHECKS_CTE = """
 w0 AS (SELECT *, COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS is_object
        FROM weather_responses),
 w1 AS (
@@ -86,7 +86,7 @@ wx AS (
 """
 
 PAYLOAD_CHECKS_SQL = f"""
-WITH {_GENERATION_CHECKS_CTE}, {_WEATHER_CHECKS_CTE}
+WITH {GENERATION_CHECKS_CTE}, {WEATHER_CHECKS_CTE}
 SELECT response_id, 'generation' AS kind, problem FROM gen
 UNION ALL
 SELECT response_id, 'weather' AS kind, problem FROM wx
@@ -111,7 +111,7 @@ def _measure_sql(text: str) -> str:
 _CELL_NAMES = {"region_id": "entity_type || '_id'", "datetime_gmt": "'datetime_gmt'",
                **{m: f"'{m}'" for m in MEASURES}, "updated_gmt": "'updated_gmt'"}
 
-def _normalised_cte(source: str) -> str:
+def normalised_cte(source: str) -> str:
     """CTEs ending in ``normalised``: the outturn rows of the usable payloads in ``source``."""
     texts = ", ".join(
         f"json_extract_string(row, '$[' || CAST(list_position(header, {n}) - 1 AS VARCHAR) || ']') AS t_{k}"
@@ -136,11 +136,11 @@ normalised AS (
 
 
 NORMALISE_OUTTURN_SQL = f"""
-WITH {_GENERATION_CHECKS_CTE},
+WITH {GENERATION_CHECKS_CTE},
 usable AS (
   SELECT * FROM gen
   WHERE problem IS NULL AND namespace IN ('pv_live', 'pv_live_vintage') AND NOT suffix(url, '_list')),
-{_normalised_cte("usable")}
+{normalised_cte("usable")}
 SELECT * FROM normalised
 """
 
@@ -316,7 +316,7 @@ WHERE NOT EXISTS (SELECT 1 FROM pv_responses p
 """
 
 OUTTURN_BACKFILL_SQL = f"""
-WITH {_VALID_CHUNKS_CTE}, {_GENERATION_CHECKS_CTE},
+WITH {_VALID_CHUNKS_CTE}, {GENERATION_CHECKS_CTE},
 winners AS (
   SELECT entity_type, region_id, start_date, end_date, arg_min(response_id, (fetched_at, response_id)) AS response_id
   FROM gen WHERE namespace = 'pv_live' AND problem IS NULL GROUP BY ALL),
@@ -325,17 +325,17 @@ served AS (
     ON w.entity_type = c.entity AND w.region_id = c.region_id AND w.start_date = c.chunk_start
    AND w.end_date = c.chunk_end),
 usable AS (SELECT * FROM gen WHERE response_id IN (SELECT response_id FROM served)),
-{_normalised_cte("usable")}
+{normalised_cte("usable")}
 SELECT {_OUTTURN_COLUMNS} FROM normalised WHERE time IS NOT NULL
 """
 
 VINTAGE_CAPTURE_SQL = f"""
-WITH {_GENERATION_CHECKS_CTE},
+WITH {GENERATION_CHECKS_CTE},
 once AS (
   SELECT MIN(response_id) AS response_id FROM pv_responses WHERE namespace = 'pv_live_vintage'
   GROUP BY entity_type, region_id, captured_at_utc, body),
 usable AS (SELECT * FROM gen WHERE problem IS NULL AND response_id IN (SELECT response_id FROM once)),
-{_normalised_cte("usable")}
+{normalised_cte("usable")}
 SELECT {_OUTTURN_COLUMNS}, captured_at_utc FROM normalised WHERE time IS NOT NULL
 """
 
@@ -403,7 +403,7 @@ FROM weather_orders
 
 
 DECODE_ROWS_SQL = f"""
-WITH {_GENERATION_CHECKS_CTE},
+WITH {GENERATION_CHECKS_CTE},
 r AS (SELECT response_id, header, unnest(rows) AS row, generate_subscripts(rows, 1) - 1 AS row_index
       FROM gen WHERE problem IS NULL),
 c AS (SELECT response_id, row_index, row, unnest(header) AS name, generate_subscripts(header, 1) - 1 AS col_index
@@ -414,7 +414,7 @@ FROM c
 """
 
 _CHECKED_CTE = f"""
-{_GENERATION_CHECKS_CTE}, {_WEATHER_CHECKS_CTE},
+{GENERATION_CHECKS_CTE}, {WEATHER_CHECKS_CTE},
 checked AS (
   SELECT namespace, request_key, response_id, fetched_at, status, error, attempts,
          namespace <> 'pv_live_vintage' AS cacheable, problem FROM gen
@@ -439,7 +439,7 @@ FROM checked GROUP BY ALL HAVING bool_and(problem IS NOT NULL)
 """
 
 COERCION_REPORT_SQL = f"""
-WITH {_GENERATION_CHECKS_CTE},
+WITH {GENERATION_CHECKS_CTE},
 u AS (SELECT response_id, header, rows FROM gen
       WHERE problem IS NULL AND namespace IN ('pv_live', 'pv_live_vintage') AND NOT suffix(url, '_list')),
 n AS (SELECT response_id, header, rows,
@@ -459,11 +459,11 @@ FROM cells
 """
 
 BOUNDARY_ROWS_SQL = f"""
-WITH {_GENERATION_CHECKS_CTE},
+WITH {GENERATION_CHECKS_CTE},
 usable AS (
   SELECT * FROM gen
   WHERE problem IS NULL AND namespace = 'pv_live' AND start_date IS NOT NULL AND NOT suffix(url, '_list')),
-{_normalised_cte("usable")}
+{normalised_cte("usable")}
 SELECT n.response_id, p.start_date, COUNT(*) AS early_rows, MIN(n.time) AS earliest_time
 FROM normalised n JOIN pv_responses p USING (response_id)
 WHERE n.time < CAST(p.start_date AS TIMESTAMPTZ)
@@ -471,7 +471,7 @@ GROUP BY ALL
 """
 
 
-def _weather_rows_cte(source: str) -> str:
+def weather_rows_cte(source: str) -> str:
     """CTEs ending in ``wrows``: one wide row per hour of the usable payloads in ``source``."""
     defaults = ", ".join(f"'{v}'" for v in HOURLY_VARIABLES)
     lists = ", ".join(
@@ -497,18 +497,18 @@ wrows AS (
 _WEATHER_COLUMNS = "time, " + ", ".join(HOURLY_VARIABLES) + ", source, lead_days, latitude, longitude, region_id"
 
 WEATHER_BACKFILL_SQL = f"""
-WITH {_WEATHER_CHECKS_CTE},
+WITH {WEATHER_CHECKS_CTE},
 winners AS (SELECT arg_min(response_id, (fetched_at, response_id)) AS response_id FROM wx
             WHERE problem IS NULL AND source <> 'live_forecast' GROUP BY request_key),
 chosen AS (SELECT * FROM wx WHERE response_id IN (SELECT response_id FROM winners)),
-{_weather_rows_cte("chosen")}
+{weather_rows_cte("chosen")}
 SELECT {_WEATHER_COLUMNS} FROM wrows
 """
 
 LIVE_FORECAST_LATEST_SQL = f"""
-WITH {_WEATHER_CHECKS_CTE},
+WITH {WEATHER_CHECKS_CTE},
 live AS (SELECT * FROM wx WHERE problem IS NULL AND source = 'live_forecast'),
-{_weather_rows_cte("live")}
+{weather_rows_cte("live")}
 SELECT region_id, time, MAX(fetched_at) AS fetched_at,
        arg_max_null(shortwave_radiation, (fetched_at, response_id)) AS shortwave_radiation,
        arg_max_null(temperature_2m, (fetched_at, response_id)) AS temperature_2m
@@ -516,21 +516,21 @@ FROM wrows WHERE time IS NOT NULL GROUP BY ALL
 """
 
 HOURLY_ROWS_STATEMENT = f"""
-WITH {_WEATHER_CHECKS_CTE},
+WITH {WEATHER_CHECKS_CTE},
 usable AS (SELECT * FROM wx WHERE problem IS NULL),
-{_weather_rows_cte("usable")}
+{weather_rows_cte("usable")}
 SELECT response_id, {_WEATHER_COLUMNS} FROM wrows
 """
 
 HOURLY_PROVENANCE_STATEMENT = f"""
-WITH {_WEATHER_CHECKS_CTE},
+WITH {WEATHER_CHECKS_CTE},
 usable AS (SELECT * FROM wx WHERE problem IS NULL),
-{_weather_rows_cte("usable")}
+{weather_rows_cte("usable")}
 SELECT response_id, time, source, lead_days, latitude, longitude, region_id FROM wrows
 """
 
 DECODE_HOURLY_SQL = f"""
-WITH {_WEATHER_CHECKS_CTE},
+WITH {WEATHER_CHECKS_CTE},
 v AS (SELECT response_id, name, json_extract_string(hourly, '$.time[*]') AS times,
              json_extract_string(json_extract(hourly, '$."' || name || '"'), '$[*]') AS vals
       FROM (SELECT response_id, hourly, unnest(names) AS name FROM wx WHERE problem IS NULL)
@@ -543,7 +543,7 @@ SELECT response_id, {_instant_sql("t")} AS time, variable, TRY_CAST(value AS DOU
 
 # Region-list rows (DuckDB): the earliest successful response per list url.
 REGION_LIST_ROWS_STATEMENT = f"""
-WITH {_GENERATION_CHECKS_CTE},
+WITH {GENERATION_CHECKS_CTE},
 lists AS (SELECT * FROM gen WHERE status = 200 AND regexp_matches(url, '/(pes|gsp)_list$')),
 firsts AS (SELECT arg_min(response_id, (fetched_at, response_id)) AS response_id FROM lists GROUP BY url),
 chosen AS (SELECT *, regexp_extract(url, '/(pes|gsp)_list$', 1) AS list_type FROM lists

@@ -103,9 +103,9 @@ WEATHER_PROVENANCE_SQL = ingest_jobs.HOURLY_PROVENANCE_STATEMENT
 
 
 CAPTURE_STAMP_SQL = f"""
-WITH {ingest_jobs._GENERATION_CHECKS_CTE},
+WITH {ingest_jobs.GENERATION_CHECKS_CTE},
 usable AS (SELECT * FROM gen WHERE problem IS NULL AND namespace = 'pv_live_vintage'),
-{ingest_jobs._normalised_cte("usable")}
+{ingest_jobs.normalised_cte("usable")}
 SELECT response_id, row_index, entity_type, region_id, time, captured_at_utc FROM normalised
 """
 
