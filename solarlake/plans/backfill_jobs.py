@@ -38,7 +38,7 @@ def backfill_outturn(
     transport_factory: Callable[[], Transport],
     base_url: str,
     policy: RetryPolicy = RetryPolicy(),
-    on_error: str = "quarantine",
+    on_error: str = "fail",
     partitions: int | None = None,
     sleep: Callable[[float], None] | None = None,
 ) -> BackfillRun:

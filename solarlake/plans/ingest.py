@@ -69,13 +69,14 @@ class OutturnBackfill:
     unserved_chunks: DataFrame
 
 
-def outturn_backfill(ranges: DataFrame, pv: DataFrame, on_error: str = "quarantine") -> OutturnBackfill:
+def outturn_backfill(ranges: DataFrame, pv: DataFrame, on_error: str = "fail") -> OutturnBackfill:
     """Settled half-hourly rows for every requested region and range, from stored responses.
 
     Each distinct chunk is served once, by its earliest usable stored
     response. Rows without a period are dropped; nothing else is
-    deduplicated. Ranges that fail the checks go to ``quarantine``;
-    chunks no stored response serves go to ``unserved_chunks``.
+    deduplicated. Ranges that fail the checks fail the run, or with
+    ``on_error="quarantine"`` go to ``quarantine`` while the valid ranges
+    proceed; chunks no stored response serves go to ``unserved_chunks``.
     """
     checked = backfill_checks(ranges)
     _, quarantine = enforce(checked, on_error)

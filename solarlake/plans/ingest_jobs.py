@@ -181,7 +181,8 @@ WHERE name <> 'time'
 
 
 def run_outturn_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.outturn_backfill(backfill_ranges(spark, data_dir), pv_responses(spark, data_dir)).rows
+    return ingest.outturn_backfill(
+        backfill_ranges(spark, data_dir), pv_responses(spark, data_dir), on_error="quarantine").rows
 
 
 def run_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

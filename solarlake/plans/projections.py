@@ -121,4 +121,5 @@ COERCE_MEASURES_SQL = _normalised_columns("response_id, row_index, " + ", ".join
 
 
 def run_union_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.outturn_backfill(backfill_ranges(spark, data_dir), pv_responses(spark, data_dir)).rows
+    return ingest.outturn_backfill(
+        backfill_ranges(spark, data_dir), pv_responses(spark, data_dir), on_error="quarantine").rows

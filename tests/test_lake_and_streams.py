@@ -249,6 +249,7 @@ class GenerationTransport:
 
 
 def test_backfill_job_rerun_fetches_nothing_and_keeps_the_lake(spark, scratch):
+    from solarlake.operators.requests import InvalidRequests
     from solarlake.plans.backfill_jobs import backfill_outturn
     ranges = spark.createDataFrame(
         [(1, " PES", 10, dt.date(2025, 5, 30), dt.date(2025, 6, 1), None),
@@ -257,11 +258,13 @@ def test_backfill_job_rerun_fetches_nothing_and_keeps_the_lake(spark, scratch):
         "order_id long, entity_type string, region_id int, start_date date, end_date date, "
         "extra_fields array<string>")
     args = (f"{scratch}/store", f"{scratch}/lake", GenerationTransport, "https://x.example/api")
-    first = backfill_outturn(ranges, *args, sleep=no_wait)
+    with pytest.raises(InvalidRequests):
+        backfill_outturn(ranges, *args, sleep=no_wait)
+    first = backfill_outturn(ranges, *args, on_error="quarantine", sleep=no_wait)
     assert first.fetched.count() == 1 and first.quarantine.count() == 1
     counts = month_counts(spark, f"{scratch}/lake")
     assert counts == {(10, "2025-05"): 96, (10, "2025-06"): 48}
-    second = backfill_outturn(ranges, *args, sleep=no_wait)
+    second = backfill_outturn(ranges, *args, on_error="quarantine", sleep=no_wait)
     assert second.fetched.count() == 0 and second.unserved_chunks.count() == 0
     assert month_counts(spark, f"{scratch}/lake") == counts
 
