@@ -1,4 +1,4 @@
-"""Lake sinks, streams and the fetch loop, on small rows built here."""
+"""Lake sinks, streams and the fetch loop, on small rows built here (all made up for the tests)."""
 
 from __future__ import annotations
 
