@@ -283,3 +283,14 @@ def test_capture_job_stamps_one_instant_and_reruns_add_nothing(spark, scratch):
     assert {r.captured_at_utc for r in table.collect()} == {dt.datetime(2025, 5, 1, 13, 5)}
     capture_vintage(regions, at, *args, sleep=no_wait)
     assert lake.read_vintage_table(spark, f"{scratch}/vintage").count() == 2 * 48
+
+
+def test_range_reads_prune_to_the_months_in_range(spark, scratch):
+    path = f"{scratch}/outturn"
+    lake.write_outturn(outturn_rows(spark, dt.datetime(2025, 4, 28, tzinfo=UTC), dt.datetime(2025, 6, 3, tzinfo=UTC)), path)
+    df = lake.read_outturn_between(spark, path, "2025-05-31T12:00:00Z", "2025-06-01T12:00:00Z")
+    assert df.count() == 48
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    pruned = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "month" in pruned
+    assert "2025-05" in pruned and "2025-06" in pruned
