@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,3 +42,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def computed(
+    df: DataFrame, value: str, keep: list[str], compute: Callable[[pa.Array], list[pa.Array]], fields: str
+) -> DataFrame:
+    """The columns ``keep`` of each row beside columns computed from ``value`` in Python.
+
+    ``compute`` takes the values of an Arrow batch and returns one array for
+    each of ``fields``, a DDL list of names and types. Rows are not moved.
+    """
+    kept = df.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(value).alias("value"))
+    names = [part.split()[0] for part in fields.split(", ")]
+
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *compute(batch.column("value"))], ["row", *names])
+
+    return kept.mapInArrow(over, f"row {kept.schema['row'].dataType.simpleString()}, {fields}")

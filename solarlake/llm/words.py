@@ -121,3 +121,18 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         total += hashes[i : i + n] * MULTIPLIERS[i]
     return mixed(total)
+
+
+def word_counts(column: pa.Array, classes: tuple[np.ndarray, np.ndarray] = SPACED) -> pa.Array:
+    """The number of words in each text; null has none."""
+    lower, inside = classes
+    counts = [np.zeros(0, np.int64)]
+    for _, _, data, rows in text_pieces(column):
+        member = inside[lower[data]]
+        opens = member.copy()
+        opens[1:] &= ~member[:-1]
+        edges = rows[:-1][rows[1:] > rows[:-1]]
+        opens[edges] = member[edges]
+        total = np.concatenate([[0], np.cumsum(opens)])
+        counts.append(np.diff(total[rows]))
+    return pa.array(np.concatenate(counts), pa.int64())
