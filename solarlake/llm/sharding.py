@@ -27,7 +27,7 @@ SAMPLES_PER_RANGE = 8
 _DOC_BITS = 20
 _ROUNDS = 6
 #: Copies of one text are kept in one shard up to this share of a shard's bytes.
-MOST_TOGETHER = 0.05
+MOST_TOGETHER = 0.25
 
 
 def size_of(text: str) -> Column:
