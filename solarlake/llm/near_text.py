@@ -24,13 +24,14 @@ from solarlake.llm.words import SPACED, hash_words, mixed, runs, text_pieces
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-BANDS, BAND_REGISTERS = 20, 5
+BANDS, BAND_REGISTERS = 16, 4
 REGISTERS = BANDS * BAND_REGISTERS
 #: Base and rate of the register scale: a register is floor(1 - log_BASE(minimum)).
 BASE, RATE, TOP = 1.001, 20.0, 65534
 #: Pairs are discarded when the similarity sought is this much less likely (in
 #: log units) than the best fit: odds of about one in two million for a true pair.
 LOG_ODDS = 12.5
+LEADER_GROWTH = 16
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FLIP = _RANDOM.integers(0, 2**32, REGISTERS, dtype=np.uint32)
 _SCALE = _RANDOM.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -125,7 +126,7 @@ def plausible(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
+    """The pairs of nodes ``a`` and ``b`` whose full sets are similar enough, as links between labels."""
 
     def with_side(df: DataFrame, other: DataFrame, side: str) -> DataFrame:
         return df.join(other.select([F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in other.columns]), side)
@@ -134,10 +135,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame
     hopeful = with_side(with_side(pairs, light, "a"), light, "b").where(
         plausible("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b")
     )
-    both = with_side(with_side(hopeful.select("a", "b"), sets, "a"), sets, "b")
+    both = with_side(with_side(hopeful.select(pairs.columns), sets, "a"), sets, "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
-    return both.where(100 * shared >= MIN_PERCENT * union).select("a", "b")
+    return both.where(100 * shared >= MIN_PERCENT * union).select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -152,8 +153,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Nodes that share a band of registers meet in a bucket. A bucket never
     yields all its pairs: one node is compared with all others, links found so
-    far join nodes into components, and the search goes on, with four times as
-    many nodes a round, only between components that still share a bucket.
+    far join nodes into components, and the search goes on, with
+    ``LEADER_GROWTH`` times as many nodes a round, only between components that
+    still share a bucket.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     rows = staged(
@@ -188,7 +190,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = texts.select("node", "text").mapInArrow(_set_batches, "node bigint, shingles array<bigint>")
     sets = staged(sets.dropDuplicates(["node"]), "sets")
 
-    links, labels, leaders = None, None, 1
+    named = nodes.select("digest", "low_id", F.col("node").alias("label"))
+    leaders = 1
     while True:
         ends = live.groupBy("bucket").agg(
             F.min("node").alias("lead"), F.min("label").alias("low"), F.max("label").alias("high")
@@ -200,21 +203,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         first = live.where("leads").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
         pairs = live.join(first, "bucket").where("label <> label_a")
-        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        found = staged(_confirmed(pairs, nodes, sets), "confirmed")
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        live = live.where("not leads").drop("leads", "label").join(labels, "node", "left")
-        live = live.withColumn("label", F.coalesce("label", "node"))
-        leaders *= 4
-
-    named = nodes.select("node", "digest", "low_id")
-    if labels is None:
-        named = named.withColumn("component_id", F.col("low_id"))
-    else:
-        named = staged(named.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "named")
-        lowest = named.groupBy("label").agg(F.min("low_id").alias("component_id"))
-        named = named.join(lowest, "label")
+        pairs = pairs.select("a", F.col("node").alias("b"), "label_a", F.col("label").alias("label_b"))
+        moves = components(_confirmed(pairs.dropDuplicates(["a", "b"]), nodes, sets)).toDF("label", "to")
+        moved = F.coalesce("to", "label").alias("label")
+        named = named.join(moves, "label", "left").select("digest", "low_id", moved)
+        live = live.where("not leads").join(moves, "label", "left").select("bucket", "node", "n", moved)
+        leaders *= LEADER_GROWTH
+
+    named = staged(named, "named")
+    named = named.join(named.groupBy("label").agg(F.min("low_id").alias("component_id")), "label")
     found = rows.drop("sketch").join(named.select("digest", F.col("component_id").alias("reached")), "digest", "left")
     component = F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("reached"))
     return found.select(
@@ -229,13 +226,14 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     text, one stays. Documents without words link with nothing and all stay.
     """
     found = near_duplicates(docs)
-    stay = found.where("kept").groupBy("doc_id", "text_key").agg(F.max("n_shingles").alias("words"))
-    stay = stay.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("words").alias("_words"))
+    stay = found.where("kept").groupBy("doc_id", "text_key").agg(F.count("*").alias("_n"), F.max("n_shingles").alias("_size"))
+    stay = stay.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
     kept = docs.withColumn("_text", F.xxhash64("text")).join(
         stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key"))
     )
-    one = kept.where("_words > 0").dropDuplicates(["_id", "_key"])
-    return one.unionByName(kept.where("_words = 0")).select(*docs.columns)
+    repeated = (F.col("_n") > 1) & (F.col("_size") > 0)
+    one = kept.where(repeated).dropDuplicates(["_id", "_key"])
+    return kept.where(~repeated).unionByName(one).select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
