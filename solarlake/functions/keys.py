@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 KEY_HEX_DIGITS = 16
 
 
+# A member of a flat JSON object: its name, and its value as text, object or list, or number.
+_MEMBER = r'"((?:[^"\\]|\\.)*)"\s*:\s*("(?:[^"\\]|\\.)*"|\[[^\]]*\]|\{[^}]*\}|[^,}\s]+)'
+
+
 def request_key_text(url: Column, params_json: Column) -> Column:
-    params = F.from_json(params_json, "map<string,variant>")
+    names, values = (F.regexp_extract_all(params_json, F.lit(_MEMBER), F.lit(i)) for i in (1, 2))
     members = F.transform(
-        F.array_sort(F.map_keys(params)),
-        lambda k: F.concat(F.lit('"'), k, F.lit('": '), F.to_json(params[k])),
+        F.array_sort(F.arrays_zip(names.alias("name"), values.alias("value"))),
+        lambda m: F.concat(F.lit('"'), m["name"], F.lit('": '), m["value"]),
     )
     return F.concat(
         F.lit('{"params": {'), F.array_join(members, ", "), F.lit('}, "url": "'), url, F.lit('"}')

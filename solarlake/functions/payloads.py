@@ -31,6 +31,12 @@ def strip_lead_suffix(name: Column) -> Column:
     return F.regexp_replace(name, LEAD_SUFFIX_PATTERN, "")
 
 
+def _is_object(body: Column, nothing_parsed: Column) -> Column:
+    """Whether the whole body is a JSON object; keys are scanned only where the typed parse found nothing."""
+    enclosed = body.rlike(r"(?s)\A\s*\{.*\}\s*\z")
+    return F.coalesce(enclosed & F.when(nothing_parsed, F.json_object_keys(body).isNotNull()).otherwise(F.lit(True)), F.lit(False))
+
+
 def _size0(arr: Column) -> Column:
     return F.coalesce(F.size(arr), F.lit(0))
 
@@ -67,7 +73,7 @@ def generation_problem(parsed: Column, header: Column, body: Column, status: Col
     """
     rows = parsed["rows"]
     all_null = parsed["meta_lower"].isNull() & parsed["meta_upper"].isNull() & rows.isNull()
-    not_json = body.isNull() | F.when(all_null, F.json_object_keys(body).isNull()).otherwise(F.lit(False))
+    not_json = ~_is_object(body, all_null)
     longest = F.array_max(F.transform(rows, _size0))
     too_long = longest > F.size(header)
     all_short = (F.size(rows) > 0) & (longest < F.size(header))
@@ -99,12 +105,16 @@ def weather_problem(parsed: Column, names: Column, time_len: Column, body: Colum
     """
     hourly = parsed["hourly"]
     all_null = parsed["latitude"].isNull() & parsed["longitude"].isNull() & hourly.isNull()
-    not_json = body.isNull() | F.when(all_null, F.json_object_keys(body).isNull()).otherwise(F.lit(False))
+    not_json = ~_is_object(body, all_null)
+    # An 'hourly' object with a member that is no array parses to null as a whole.
+    members = F.json_object_keys(F.get_json_object(body, "$.hourly"))
     lengths = F.transform(F.map_values(hourly), lambda a: F.coalesce(F.size(a), F.lit(-1)))
     ragged = (F.array_min(lengths) != time_len) | (F.array_max(lengths) != time_len)
     return (
         F.when(F.coalesce(status, F.lit(0)) != 200, F.lit("status"))
         .when(not_json, F.lit("not json"))
+        .when(hourly.isNull() & F.array_contains(members, "time"), F.lit("array length"))
+        .when(hourly.isNull() & (F.size(members) > 0), F.lit("no time"))
         .when(hourly.isNull() | (F.size(hourly) == 0), F.lit("no hourly"))
         .when(~F.map_contains_key(hourly, "time"), F.lit("no time"))
         .when(ragged, F.lit("array length"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarlake.functions.coerce import is_junk_measure, to_measure
+from solarlake.functions.coerce import is_junk_measure, to_measure, whole_number
 from solarlake.functions.payloads import (
     generation_header,
     generation_parsed,
@@ -151,7 +151,7 @@ def generation_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
         "response_id",
         "row_index",
         "entity_type",
-        F.col("_t_region_id").try_cast("int").alias("region_id"),
+        whole_number(F.col("_t_region_id")).alias("region_id"),
         (end - half_hour()).alias("time"),
         end.alias("period_end_utc"),
         *[to_measure(F.col(f"_t_{m}")).alias(m) for m in MEASURES],

@@ -317,30 +317,16 @@ def national_reconciliation(outturn: DataFrame) -> DataFrame:
         "time", "national_mw", "area_sum_mw", F.coalesce("area_count", F.lit(0)).alias("area_count"))
 
 
-# Largest dimension table joined by broadcast; larger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after checking the row count (one small job).
-
-    ``limit(max_rows + 1).count()`` stops reading once the bound is passed,
-    so the check is cheap even when the table turns out to be large.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def gsp_pes_reconciliation(outturn: DataFrame, parents: DataFrame) -> DataFrame:
     """Each licence area's value beside the sum of its grid supply points, per period.
 
-    ``parents`` maps ``gsp_id`` to ``pes_id`` (one row per GSP, a few
-    hundred rows); it is broadcast once its size is checked.
+    ``parents`` maps ``gsp_id`` to ``pes_id`` (one row per GSP).
     """
     settled = settled_values(outturn).filter(F.col("settled_mw").isNotNull())
     pes = settled.filter(F.col("entity_type") == "pes").select(
         F.col("region_id").alias("pes_id"), "time", F.col("settled_mw").alias("pes_mw"))
     gsp = settled.filter(F.col("entity_type") == "gsp").join(
-        broadcast_if_small(parents), F.col("region_id") == F.col("gsp_id"))
+        parents, F.col("region_id") == F.col("gsp_id"))
     sums = gsp.groupBy("pes_id", "time").agg(
         F.sum("settled_mw").alias("gsp_sum_mw"), F.count(F.lit(1)).alias("gsp_count"))
     return pes.join(sums, on=["pes_id", "time"]).select(

@@ -4,7 +4,7 @@ Each plan takes DataFrames and returns DataFrames; writing is left to
 :mod:`solarlake.plans.lake`. Choosing which stored response serves a request
 is done on light columns (keys, fetch time, id) with partial aggregation,
 and the winning bodies are then decoded by a semi-join on ``response_id``:
-large JSON bodies are never shuffled, only parsed where they sit.
+large JSON bodies are parsed where they sit.
 """
 
 from __future__ import annotations

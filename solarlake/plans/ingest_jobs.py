@@ -421,7 +421,7 @@ checked AS (
          namespace <> 'pv_live_vintage' AS cacheable, problem FROM gen
   UNION ALL
   SELECT 'weather', request_key, response_id, fetched_at, status, error, attempts,
-         source <> 'live_forecast', problem FROM wx)
+         source <> 'live_forecast', NULLIF(problem, 'duplicate variable') AS problem FROM wx)
 """
 
 RAW_RESPONSE_STORE_SQL = f"""

@@ -39,6 +39,11 @@ RESPONSE_FIELDS = [
     T.StructField("fetched_at", T.TimestampType()),
 ]
 
+REQUESTS_PER_TASK = 50
+MOST_IN_FLIGHT = 16
+#: Response bodies that a task holds before it passes them on.
+BODIES_HELD = 20
+
 
 class Transport(Protocol):
     def get(self, request: Mapping[str, Any]) -> tuple[int, str]:
@@ -50,6 +55,20 @@ class RetryPolicy:
     max_attempts: int = 5
     initial_backoff_s: float = 1.0
 
+    def waits(self) -> list[float]:
+        """Seconds to wait before each attempt: none at first, then doubling."""
+        return [0.0, *(self.initial_backoff_s * 2**k for k in range(self.max_attempts - 1))]
+
+
+@dataclass(frozen=True)
+class Answer:
+    """What one attempt brought: a body, or the reason that there is none."""
+
+    body: str | None = None
+    status: int | None = None
+    error: str | None = None
+    worth_retrying: bool = False
+
 
 class UrllibTransport:
     """Plain HTTPS GET with the request's parameters as the query string."""
@@ -69,38 +88,33 @@ class UrllibTransport:
             return exc.code, exc.read().decode("utf-8", errors="replace")
 
 
-class RetryableError(Exception):
-    pass
+def ask(transport: Transport, request: Mapping[str, Any]) -> Answer:
+    """Send a request once and classify what comes back."""
+    try:
+        status, text = transport.get(request)
+    except Exception as failure:
+        return Answer(error=f"no response: {failure}", worth_retrying=True)
+    if status >= 400:
+        return Answer(status=status, error=f"HTTP {status}", worth_retrying=True)
+    try:
+        json.loads(text)
+    except ValueError:
+        return Answer(status=status, error="body is not JSON")
+    return Answer(text, status)
 
 
-def fetch_one(
+def ask_patiently(
     transport: Transport, request: Mapping[str, Any], policy: RetryPolicy, sleep: Callable[[float], None]
-) -> tuple[str | None, int | None, int, str | None]:
-    """One request under the retry policy: ``(body, status, attempts, error)``."""
-    backoff = policy.initial_backoff_s
-    status: int | None = None
-    error: str | None = None
-    for attempt in range(1, policy.max_attempts + 1):
-        try:
-            status, text = transport.get(request)
-            if status == 429:
-                raise RetryableError("rate limited")
-            if status >= 500:
-                raise RetryableError(f"server error {status}")
-            if status >= 400:
-                raise RetryableError(f"client error {status}")
-            try:
-                json.loads(text)
-            except ValueError:
-                return None, status, attempt, "invalid json"
-            return text, status, attempt, None
-        except Exception as exc:  # transport failures and retryable statuses
-            error = str(exc)
-            if attempt == policy.max_attempts:
-                return None, status, attempt, error
-            sleep(backoff)
-            backoff *= 2
-    return None, status, policy.max_attempts, error
+) -> tuple[Answer, int]:
+    """The last answer under the retry policy and the number of attempts made."""
+    answer, attempts = Answer(), 0
+    for wait in policy.waits():
+        if attempts:
+            sleep(wait)
+        answer, attempts = ask(transport, request), attempts + 1
+        if not answer.worth_retrying:
+            break
+    return answer, attempts
 
 
 def _ship_by_value(*objects: object) -> None:
@@ -127,25 +141,31 @@ def fetch_requests(
     """Fetch every request row; the result adds ``body, status, attempts, error, fetched_at``.
 
     ``transport_factory`` is called once per task (it must be picklable);
-    ``partitions`` caps how many requests are in flight at once.
+    ``partitions`` caps how many requests are in flight at once. Without it,
+    there is a task for every ``REQUESTS_PER_TASK`` requests, up to
+    ``MOST_IN_FLIGHT``.
     """
     _ship_by_value(transport_factory, sleep)
     out_schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
-    source = requests.repartition(partitions) if partitions else requests
+    if partitions is None:
+        partitions = min(MOST_IN_FLIGHT, 1 + requests.count() // REQUESTS_PER_TASK)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for batch in batches:
-            results = []
-            for request in batch.to_dict("records"):
-                body, status, attempts, error = fetch_one(transport, request, policy, sleep)
-                results.append((body, status, attempts, error, datetime.now(timezone.utc)))
-            out = batch.copy()
-            out["body"] = [r[0] for r in results]
-            out["status"] = pd.array([r[1] for r in results], dtype="Int32")
-            out["attempts"] = pd.array([r[2] for r in results], dtype="Int32")
-            out["error"] = [r[3] for r in results]
-            out["fetched_at"] = pd.to_datetime([r[4] for r in results], utc=True)
-            yield out
-
-    return source.mapInPandas(run, out_schema)
+            for first in range(0, len(batch), BODIES_HELD):
+                out = batch.iloc[first : first + BODIES_HELD].copy()
+                answers, attempts, times = [], [], []
+                for request in out.to_dict("records"):
+                    answer, n = ask_patiently(transport, request, policy, sleep)
+                    answers.append(answer)
+                    attempts.append(n)
+                    times.append(datetime.now(timezone.utc))
+                out["body"] = [a.body for a in answers]
+                out["status"] = pd.array([a.status for a in answers], dtype="Int32")
+                out["attempts"] = pd.array(attempts, dtype="Int32")
+                out["error"] = [a.error for a in answers]
+                out["fetched_at"] = pd.to_datetime(times, utc=True)
+                yield out
+
+    return requests.repartition(partitions).mapInPandas(run, out_schema)

@@ -39,10 +39,9 @@ class VintageStreamPaths:
     checkpoint: str
 
 
-def landed_responses(spark: SparkSession, landed_dir: str, file_glob: str = "*.parquet") -> DataFrame:
-    """A stream of landed generation responses (Parquet files appended to a folder)."""
-    return (spark.readStream.schema(PV_RESPONSES).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", 1000).parquet(landed_dir))
+def landed_responses(spark: SparkSession, landed: str) -> DataFrame:
+    """A stream of landed generation responses: Parquet files appended to a folder, or one file."""
+    return spark.readStream.schema(PV_RESPONSES).option("maxFilesPerTrigger", 1000).parquet(landed)
 
 
 def start_vintage_stream(

@@ -136,7 +136,9 @@ def test_raw_response_store_and_failures(spark, request, folder):
         checked.append((r["namespace"], r, ref.generation_check(r["status"], r["body"])[0],
                         r["namespace"] != "pv_live_vintage"))
     for r in ref.rows(d, "weather_responses"):
-        checked.append(("weather", r, ref.weather_check(r["status"], r["body"])[0], r["source"] != "live_forecast"))
+        problem = ref.weather_check(r["status"], r["body"])[0]
+        stored_anyway = problem == "duplicate variable"
+        checked.append(("weather", r, None if stored_anyway else problem, r["source"] != "live_forecast"))
     groups: dict = {}
     for ns, r, problem, cacheable in checked:
         groups.setdefault((ns, r["request_key"]), []).append((r, problem, cacheable))

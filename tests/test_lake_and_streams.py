@@ -37,11 +37,11 @@ def month_counts(spark, path):
 
 def test_write_outturn_splits_months_and_is_idempotent(spark, scratch):
     path = f"{scratch}/outturn"
-    rows = outturn_rows(spark, dt.datetime(2025, 5, 30, tzinfo=UTC), dt.datetime(2025, 6, 2, tzinfo=UTC))
+    rows = outturn_rows(spark, dt.datetime(2024, 10, 29, tzinfo=UTC), dt.datetime(2024, 11, 3, tzinfo=UTC))
     assert lake.write_outturn(rows, path)
-    assert month_counts(spark, path) == {(10, "2025-05"): 96, (10, "2025-06"): 49}
+    assert month_counts(spark, path) == {(10, "2024-10"): 144, (10, "2024-11"): 97}
     lake.write_outturn(rows, path)
-    assert month_counts(spark, path) == {(10, "2025-05"): 96, (10, "2025-06"): 49}
+    assert month_counts(spark, path) == {(10, "2024-10"): 144, (10, "2024-11"): 97}
 
 
 def test_partial_month_replaces_only_its_partition(spark, scratch):
@@ -195,18 +195,46 @@ def no_wait(seconds: float) -> None:
 
 
 @pytest.mark.parametrize("script,expected", [
-    ([(429, ""), (200, '{"ok": 1}')], ('{"ok": 1}', 200, 2, None)),
-    ([(500, "")], (None, 500, 5, "server error 500")),
-    ([(404, '{"detail": "Not Found"}')], (None, 404, 5, "client error 404")),
-    ([None, (200, "{}")], ("{}", 200, 2, None)),
-    ([(200, "not json")], (None, 200, 1, "invalid json")),
+    ([(429, ""), (200, '{"ok": 1}')], ('{"ok": 1}', 200, None, 2)),
+    ([(503, "")], (None, 503, "HTTP 503", 5)),
+    ([(403, "{}")], (None, 403, "HTTP 403", 5)),
+    ([None, (200, "[]")], ("[]", 200, None, 2)),
+    ([(200, "<html>")], (None, 200, "body is not JSON", 1)),
+    ([(500, ""), (500, ""), (500, ""), (500, ""), None], (None, None, "no response: connection refused", 5)),
 ])
 def test_retry_policy(script, expected):
     waits = []
     ScriptedTransport.script = script
-    got = http.fetch_one(ScriptedTransport(), {"url": "u", "params": "{}"}, http.RetryPolicy(), waits.append)
-    assert got == expected
-    assert waits == [1.0, 2.0, 4.0, 8.0][: got[2] - 1]
+    answer, attempts = http.ask_patiently(
+        ScriptedTransport(), {"url": "u", "params": "{}"}, http.RetryPolicy(), waits.append)
+    assert (answer.body, answer.status, answer.error, attempts) == expected
+    assert waits == [1.0, 2.0, 4.0, 8.0][: attempts - 1]
+
+
+def test_many_requests_are_fetched_by_several_tasks(spark):
+    requests = spark.range(1000).selectExpr("cast(id as string) as url", "'{}' as params")
+    fetched = http.fetch_requests(requests, CountingTransport, sleep=no_wait)
+    assert fetched.rdd.getNumPartitions() > 1
+    assert fetched.filter("status = 200 and attempts = 1").count() == 1000
+
+
+def test_captures_without_an_instant_are_appended(spark, scratch):
+    t = dt.datetime(2025, 3, 9, 11, 0, tzinfo=UTC)
+    dated = vintage_rows(spark, dt.datetime(2025, 3, 9, 12, 5, tzinfo=UTC), [(t, 2.0)])
+    undated = dated.withColumn("captured_at_utc", F.lit(None).cast("timestamp"))
+    lake.append_vintage(dated, f"{scratch}/vintage")
+    lake.append_vintage(dated.unionByName(undated), f"{scratch}/vintage")
+    rows = lake.read_vintage_table(spark, f"{scratch}/vintage").collect()
+    assert sorted(r.captured_at_utc is None for r in rows) == [False, True]
+
+
+def test_range_reads_accept_offsets(spark, scratch):
+    lake.write_outturn(outturn_rows(spark, dt.datetime(2025, 2, 28, 18, tzinfo=UTC),
+                                    dt.datetime(2025, 3, 1, 6, tzinfo=UTC)), f"{scratch}/outturn")
+    utc = lake.read_outturn_between(spark, f"{scratch}/outturn", "2025-02-28T20:00:00Z", "2025-03-01T02:00:00Z")
+    offset = lake.read_outturn_between(
+        spark, f"{scratch}/outturn", "2025-03-01T01:00:00+05:00", "2025-03-01T07:00:00+05:00")
+    assert utc.count() == offset.count() == 12
 
 
 class CountingTransport:

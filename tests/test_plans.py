@@ -57,11 +57,3 @@ def test_lake_reads_prune_partitions(spark, sf01, scratch):
     df = lake.read_outturn_lake(spark, path).filter("entity_type = 'pes' AND month = '2024-11'")
     plan = executed_plan(df)
     assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
-
-
-def test_broadcast_only_below_the_row_bound(spark):
-    from solarlake.operators.settled import broadcast_if_small
-    df = spark.range(5)
-    assert broadcast_if_small(df, max_rows=1) is df
-    hinted = broadcast_if_small(df, max_rows=10)
-    assert hinted is not df and "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
