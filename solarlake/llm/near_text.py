@@ -152,7 +152,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one node. A null ``doc_id`` gives way to any other in its component.
 
     Nodes that share a band of registers meet in a bucket. A bucket never
-    yields all its pairs: one node is compared with all others, links found so
+    yields all its pairs at once: one node, another in each bucket, is compared
+    with all others, links found so
     far join nodes into components, and the search goes on, with
     ``LEADER_GROWTH`` times as many nodes a round, only between components that
     still share a bucket.
@@ -194,9 +195,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = 1
     while True:
         ends = live.groupBy("bucket").agg(
-            F.min("node").alias("lead"), F.min("label").alias("low"), F.max("label").alias("high")
+            F.min(F.struct(F.xxhash64("bucket", "node"), "node")).alias("lead"), F.min("label").alias("low"), F.max("label").alias("high")
         )
-        live = live.join(ends.where("low <> high").drop("low", "high"), "bucket")
+        live = live.join(ends.where("low <> high").select("bucket", F.col("lead.node").alias("lead")), "bucket")
         chance = (F.xxhash64("bucket", "node").bitwiseAND(2**30 - 1) / 2.0**30) * F.col("n") < leaders - 1
         live = staged(live.withColumn("leads", (F.col("node") == F.col("lead")) | chance).drop("lead"), "live")
         if live.isEmpty():
