@@ -37,6 +37,21 @@ def _is_object(body: Column, nothing_parsed: Column) -> Column:
     return F.coalesce(enclosed & F.when(nothing_parsed, F.json_object_keys(body).isNotNull()).otherwise(F.lit(True)), F.lit(False))
 
 
+# Whatever precedes a number (anything but digits and signs, and whole strings), then the number.
+_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])"
+)
+
+
+def numbers_as_text(body: Column) -> Column:
+    """The JSON text with every number quoted, so that parsing keeps its digits as written.
+
+    Numbers inside strings stay as they are; malformed text stays malformed.
+    """
+    return F.regexp_replace(body, _NUMBER, '$1"$2"')
+
+
 def _size0(arr: Column) -> Column:
     return F.coalesce(F.size(arr), F.lit(0))
 

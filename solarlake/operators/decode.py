@@ -104,7 +104,8 @@ def _cell(row: Column, position: Column) -> Column:
 def decode_rows(parsed: DataFrame) -> DataFrame:
     """One row per data row and header name: ``response_id, row_index, col_index, name, value``.
 
-    ``parsed`` carries a usable generation ``payload``.
+    ``parsed`` carries a usable generation ``payload``. Numbers keep the digits
+    of the body if it went through ``numbers_as_text`` before it was parsed.
     """
     rows = parsed.select(
         "response_id",

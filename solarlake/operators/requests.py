@@ -119,8 +119,8 @@ def weather_request_checks(orders: DataFrame) -> DataFrame:
     return orders.withColumn("error", error)
 
 
-def weather_requests(orders: DataFrame) -> DataFrame:
-    """Query parameters for each valid weather order.
+def weather_request_rows(orders: DataFrame) -> DataFrame:
+    """Query parameters for each valid weather order, with its region, lead and days.
 
     Previous-runs variables carry the ``_previous_day<lead>`` suffix; live
     forecasts ask for ``forecast_days`` (3 by default) instead of dates.
@@ -139,9 +139,18 @@ def weather_requests(orders: DataFrame) -> DataFrame:
         F.when(live, F.coalesce("forecast_days", F.lit(DEFAULT_FORECAST_DAYS))).cast("int").alias("forecast_days"),
         F.when(~live, F.date_format("start_date", "yyyy-MM-dd")).alias("start_date"),
         F.when(~live, F.date_format("end_date", "yyyy-MM-dd")).alias("end_date"),
+        "region_id",
+        "lead_days",
+        F.when(~live, F.col("start_date")).alias("first_day"),
+        F.when(~live, F.col("end_date")).alias("last_day"),
     )
 
 
+def weather_requests(orders: DataFrame) -> DataFrame:
+    """Query parameters for each valid weather order."""
+    return weather_request_rows(orders).drop("region_id", "lead_days", "first_day", "last_day")
+
+
 def source_table(spark: SparkSession) -> DataFrame:
     """The four weather datasets and their flags (a fixed four-row table)."""
     return spark.createDataFrame(

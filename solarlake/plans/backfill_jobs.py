@@ -1,11 +1,14 @@
-"""End-to-end generation backfill into the lake.
+"""End-to-end backfills of generation and weather into the lake.
 
-One run: validate the ranges (bad ones to a quarantine, or fail), tile them
+One generation run: validate the ranges (bad ones to a quarantine, or fail), tile them
 into 365-day chunks, fetch only the chunks the raw store lacks, serve each
-chunk from its earliest usable stored response, and merge the decoded rows
+chunk from its newest usable stored response, and merge the decoded rows
 into the outturn lake by period, rewriting only the touched region-months.
 A rerun after a stop finds the fetched chunks in the store, fetches only
 what is still missing and leaves the same lake.
+
+Weather orders take the same way. Live forecasts are never stored, so every run
+fetches them.
 """
 
 from __future__ import annotations
@@ -13,13 +16,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlake.functions.time import parse_utc_instant
-from solarlake.operators.requests import backfill_checks, enforce
+from solarlake.operators.requests import backfill_checks, enforce, weather_request_checks
 from solarlake.plans import ingest, lake
-from solarlake.plans.fetch import fetch_and_store, generation_request_table
+from solarlake.plans.fetch import (
+    fetch_and_store,
+    generation_request_table,
+    region_list_request_table,
+    weather_request_table,
+)
 from solarlake.sources.http import RetryPolicy, Transport
 
 
@@ -41,21 +49,73 @@ def backfill_outturn(
     on_error: str = "fail",
     partitions: int | None = None,
     sleep: Callable[[float], None] | None = None,
+    refresh: bool = False,
 ) -> BackfillRun:
-    """Backfill every valid range into the outturn lake at ``lake_path``."""
+    """Backfill every valid range into the outturn lake at ``lake_path``.
+
+    Recent periods keep being revised: ``refresh`` fetches stored chunks again.
+    """
     spark = ranges.sparkSession
     valid, quarantine = enforce(backfill_checks(ranges), on_error)
     requests = generation_request_table(valid.drop("error"), base_url)
-    fetched = fetch_and_store(requests, store_path, transport_factory, policy, partitions, sleep)
+    fetched = fetch_and_store(requests, store_path, transport_factory, policy, partitions, sleep, refresh)
     store = spark.read.parquet(store_path) if lake.path_exists(spark, store_path) else None
     if store is None:
         empty = requests.limit(0)
         return BackfillRun(quarantine, fetched, empty, empty)
-    served = ingest.outturn_backfill(valid.drop("error"), store)
+    served = ingest.outturn_backfill(valid.drop("error"), store, newest=True)
     lake.merge_outturn(served.rows, lake_path)
     return BackfillRun(quarantine, fetched, served.unserved_chunks, served.rows)
 
 
+@dataclass
+class WeatherRun:
+    quarantine: DataFrame
+    fetched: DataFrame
+    live: DataFrame
+
+
+def backfill_weather(
+    orders: DataFrame,
+    store_path: str,
+    lake_path: str,
+    transport_factory: Callable[[], Transport],
+    endpoints: dict[str, str] | None = None,
+    policy: RetryPolicy = RetryPolicy(),
+    on_error: str = "fail",
+    partitions: int | None = None,
+    sleep: Callable[[float], None] | None = None,
+) -> WeatherRun:
+    """Fetch weather orders and merge their hours into the weather lake at ``lake_path``.
+
+    Live forecasts don't enter the lake; their hours are returned as ``live``.
+    """
+    spark = orders.sparkSession
+    valid, quarantine = enforce(weather_request_checks(orders), on_error)
+    requests = weather_request_table(valid.drop("error"), endpoints)
+    fetched = fetch_and_store(requests, store_path, transport_factory, policy, partitions, sleep)
+    if lake.path_exists(spark, store_path):
+        rows = ingest.weather_for_requests(requests.filter("cacheable"), spark.read.parquet(store_path))
+        lake.merge_weather(rows, lake_path)
+    live = ingest.weather_for_requests(requests.filter("not cacheable"), fetched.drop("problem", "cacheable"))
+    return WeatherRun(quarantine, fetched, live)
+
+
+def fetch_region_lists(
+    spark: SparkSession,
+    store_path: str,
+    transport_factory: Callable[[], Transport],
+    base_url: str,
+    policy: RetryPolicy = RetryPolicy(),
+    sleep: Callable[[float], None] | None = None,
+    refresh: bool = False,
+) -> DataFrame:
+    """The regions of every entity type, fetched if the generation store lacks their lists."""
+    requests = region_list_request_table(spark, base_url)
+    fetch_and_store(requests, store_path, transport_factory, policy, sleep=sleep, refresh=refresh)
+    return ingest.region_list(spark.read.parquet(store_path), newest=True)
+
+
 def capture_vintage(
     regions: DataFrame,
     captured_at: str,

@@ -13,15 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlake.functions.keys import request_key
 from solarlake.functions.time import parse_utc_instant, utc_iso_text
 from solarlake.operators.decode import with_generation_payload, with_weather_payload
-from solarlake.operators.requests import outturn_request_rows, weather_requests
+from solarlake.operators.requests import outturn_request_rows, weather_request_rows
 from solarlake.plans.lake import fresh_path, path_exists
-from solarlake.schemas import EXTRA_FIELDS, PV_NAMESPACE, VINTAGE_NAMESPACE, WEATHER_NAMESPACE
+from solarlake.schemas import ENTITY_TYPES, EXTRA_FIELDS, PV_NAMESPACE, VINTAGE_NAMESPACE, WEATHER_NAMESPACE
 from solarlake.sources.http import RetryPolicy, Transport, fetch_requests
 
 # Default endpoint of each weather dataset.
@@ -46,6 +46,19 @@ def generation_request_table(ranges: DataFrame, base_url: str) -> DataFrame:
     )
 
 
+def region_list_request_table(spark: SparkSession, base_url: str) -> DataFrame:
+    """One request for the list of regions of each entity type, with the columns of a generation request."""
+    url = F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("entity_type"), F.lit("_list"))
+    types = spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in ENTITY_TYPES])).alias("entity_type"))
+    return types.select(
+        F.lit(PV_NAMESPACE).alias("namespace"),
+        request_key(url, F.lit("{}")).alias("request_key"),
+        url.alias("url"), F.lit("{}").alias("params"), F.lit(True).alias("cacheable"),
+        "entity_type", F.lit(None).cast("int").alias("region_id"),
+        F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
+    )
+
+
 def capture_request_table(regions: DataFrame, captured_at: str, base_url: str) -> DataFrame:
     """Requests for what is published now: the 24 hours before ``captured_at``, per region.
 
@@ -70,9 +83,13 @@ def capture_request_table(regions: DataFrame, captured_at: str, base_url: str) -
 
 
 def weather_request_table(orders: DataFrame, endpoints: dict[str, str] | None = None) -> DataFrame:
-    """Valid weather orders as keyed requests to their dataset's endpoint."""
+    """Valid weather orders as keyed requests to their dataset's endpoint.
+
+    Region, lead, location and days travel along, so that a stored response can
+    be decoded without the order. Orders for one location share a request key.
+    """
     endpoints = endpoints or WEATHER_ENDPOINTS
-    reqs = weather_requests(orders)
+    reqs = weather_request_rows(orders)
     url = F.create_map(*[x for k, v in endpoints.items() for x in (F.lit(k), F.lit(v))])[F.col("source")]
     params = F.to_json(F.struct(
         "latitude", "longitude", "hourly", "timezone", "forecast_days", "start_date", "end_date"),
@@ -82,6 +99,8 @@ def weather_request_table(orders: DataFrame, endpoints: dict[str, str] | None =
         request_key(url, params).alias("request_key"),
         url.alias("url"), params.alias("params"),
         (F.col("source") != "live_forecast").alias("cacheable"), "order_id", "source",
+        "lead_days", "region_id", "latitude", "longitude",
+        F.col("first_day").alias("start_date"), F.col("last_day").alias("end_date"), "forecast_days",
     )
 
 
@@ -102,9 +121,13 @@ def fetch_and_store(
     policy: RetryPolicy = RetryPolicy(),
     partitions: int | None = None,
     sleep: Callable[[float], None] | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
     """Fetch requests the store lacks, append passing cacheable payloads, return every outcome.
 
+    With ``refresh`` stored requests are sent again too, and their new copies
+    are stored beside the old ones.
+
     Outcomes land in a fresh staging folder first, so the HTTP calls run
     exactly once per run even though the result feeds several writes.
     Request context columns travel with each outcome into the store; each
@@ -113,7 +136,7 @@ def fetch_and_store(
     """
     spark = requests.sparkSession
     store = spark.read.parquet(store_path) if path_exists(spark, store_path) else None
-    todo = missing_requests(requests, store).drop("order_id", "chunk_index")
+    todo = missing_requests(requests, None if refresh else store).drop("order_id", "chunk_index")
     kwargs = {"sleep": sleep} if sleep is not None else {}
     fetched = fetch_requests(todo, transport_factory, policy, partitions, **kwargs).withColumn(
         "response_id", F.xxhash64("namespace", "request_key", "fetched_at"))

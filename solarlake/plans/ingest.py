@@ -41,8 +41,8 @@ def normalise_outturn(pv: DataFrame) -> DataFrame:
     return generation_rows(parsed, carry=("captured_at_utc",))
 
 
-def _earliest(df: DataFrame, keys: list[str], usable_only: bool = False) -> DataFrame:
-    """Per key, the id of the earliest-fetched row (ties: lowest response_id).
+def _earliest(df: DataFrame, keys: list[str], usable_only: bool = False, newest: bool = False) -> DataFrame:
+    """Per key, the id of the earliest-fetched row (ties: lowest response_id), or of the newest.
 
     With ``usable_only`` only rows whose payload passed its checks compete;
     the condition sits inside the aggregate rather than in a filter, so the
@@ -51,7 +51,8 @@ def _earliest(df: DataFrame, keys: list[str], usable_only: bool = False) -> Data
     candidate = F.struct("fetched_at", "response_id")
     if usable_only:
         candidate = F.when(F.col("payload.problem").isNull(), candidate)
-    picked = df.groupBy(*keys).agg(F.min(candidate)["response_id"].alias("response_id"))
+    best = F.max(candidate) if newest else F.min(candidate)
+    picked = df.groupBy(*keys).agg(best["response_id"].alias("response_id"))
     return picked.filter(F.col("response_id").isNotNull())
 
 
@@ -69,11 +70,13 @@ class OutturnBackfill:
     unserved_chunks: DataFrame
 
 
-def outturn_backfill(ranges: DataFrame, pv: DataFrame, on_error: str = "fail") -> OutturnBackfill:
+def outturn_backfill(
+    ranges: DataFrame, pv: DataFrame, on_error: str = "fail", newest: bool = False
+) -> OutturnBackfill:
     """Settled half-hourly rows for every requested region and range, from stored responses.
 
     Each distinct chunk is served once, by its earliest usable stored
-    response. Rows without a period are dropped; nothing else is
+    response, or with ``newest`` by its latest. Rows without a period are dropped; nothing else is
     deduplicated. Ranges that fail the checks fail the run, or with
     ``on_error="quarantine"`` go to ``quarantine`` while the valid ranges
     proceed; chunks no stored response serves go to ``unserved_chunks``.
@@ -82,7 +85,7 @@ def outturn_backfill(ranges: DataFrame, pv: DataFrame, on_error: str = "fail") -
     _, quarantine = enforce(checked, on_error)
     chunks = backfill_chunks(ranges)
     stored = with_generation_payload(pv.filter(F.col("namespace") == PV_NAMESPACE))
-    winners = _earliest(stored, RESPONSE_CHUNK_KEY, usable_only=True)
+    winners = _earliest(stored, RESPONSE_CHUNK_KEY, usable_only=True, newest=newest)
     served = chunks.join(
         winners.withColumnsRenamed({"start_date": "chunk_start", "end_date": "chunk_end"}), on=CHUNK_KEY)
     unserved = chunks.join(served.select(*CHUNK_KEY), on=CHUNK_KEY, how="left_anti")
@@ -130,6 +133,20 @@ def weather_backfill(weather: DataFrame) -> WeatherBackfill:
     return WeatherBackfill(rows, quarantine)
 
 
+def weather_for_requests(requests: DataFrame, weather: DataFrame) -> DataFrame:
+    """Hourly rows for every region, source and lead that ``requests`` ask for.
+
+    Per request key the earliest usable response serves all regions that share
+    the request, whichever of them it was stored for.
+    """
+    asked = requests.select("request_key", "source", "lead_days", "region_id").distinct()
+    stored = weather.join(asked.select("request_key"), "request_key", "left_semi")
+    winners = _earliest(with_weather_payload(stored), ["request_key"], usable_only=True)
+    chosen = stored.join(winners.select("response_id"), "response_id", "left_semi")
+    served = chosen.drop("source", "lead_days", "region_id").join(asked, "request_key")
+    return weather_rows(usable(with_weather_payload(served))).select(*WEATHER_COLUMNS)
+
+
 def live_forecast_latest(weather: DataFrame) -> DataFrame:
     """Newest live forecast value per region and hour (latest fetch, ties highest id)."""
     live = usable(with_weather_payload(weather.filter(F.col("source") == "live_forecast")))
@@ -168,15 +185,15 @@ def boundary_rows(pv: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("early_rows"), F.min("time").alias("earliest_time"))
 
 
-def region_list_rows(pv: DataFrame) -> DataFrame:
+def region_list_rows(pv: DataFrame, newest: bool = False) -> DataFrame:
     """Decoded PES and GSP region lists with their list position.
 
-    Per list url the earliest successful response is used. Names are kept
+    Per list url the earliest successful response is used, or with ``newest`` the latest. Names are kept
     exactly as published; a region listed twice gives two rows. Columns:
     ``list_type, region_id, region_name, parent_pes_id, response_id, row_index``.
     """
     lists = pv.filter(F.col("url").rlike("/(pes|gsp)_list$") & (F.col("status") == 200))
-    winners = _earliest(lists, ["url"])
+    winners = _earliest(lists, ["url"], newest=newest)
     chosen = usable(with_generation_payload(lists.join(winners.select("response_id"), "response_id", "left_semi")))
     list_type = F.regexp_extract("url", "/(pes|gsp)_list$", 1)
     header = F.col("payload.header")
@@ -209,9 +226,9 @@ def region_list_rows(pv: DataFrame) -> DataFrame:
     )
 
 
-def region_list(pv: DataFrame) -> DataFrame:
+def region_list(pv: DataFrame, newest: bool = False) -> DataFrame:
     """Decoded region lists: ``list_type, region_id, region_name, parent_pes_id``."""
-    return region_list_rows(pv).select("list_type", "region_id", "region_name", "parent_pes_id")
+    return region_list_rows(pv, newest).select("list_type", "region_id", "region_name", "parent_pes_id")
 
 
 def gsp_parents(regions: DataFrame) -> DataFrame:

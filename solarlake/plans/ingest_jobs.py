@@ -8,7 +8,9 @@ an argument (see :mod:`solarlake.plans.lake`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from solarlake.functions.payloads import numbers_as_text
 from solarlake.operators import decode, requests, store
 from solarlake.plans import ingest
 from solarlake.schemas import HOURLY_VARIABLES, MEASURES
@@ -149,7 +151,8 @@ _OUTTURN_COLUMNS = ("entity_type, region_id, time, period_end_utc, generation_mw
 
 
 def run_decode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.decode_rows(decode.usable(decode.with_generation_payload(pv_responses(spark, data_dir))))
+    responses = pv_responses(spark, data_dir).withColumn("body", numbers_as_text(F.col("body")))
+    return decode.decode_rows(decode.usable(decode.with_generation_payload(responses)))
 
 
 def run_decode_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -322,3 +322,85 @@ def test_range_reads_prune_to_the_months_in_range(spark, scratch):
     pruned = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "month" in pruned
     assert "2025-05" in pruned and "2025-06" in pruned
+
+
+class WeatherTransport:
+    """Serves one hour a day for the asked variables and days; the values are invented for the tests."""
+
+    def get(self, request):
+        import json as _json
+        params = _json.loads(request["params"])
+        day = dt.date.fromisoformat(params.get("start_date", "2026-01-15"))
+        last = dt.date.fromisoformat(params.get("end_date", "2026-01-15"))
+        times = [(day + dt.timedelta(days=i)).isoformat() + "T00:00" for i in range((last - day).days + 1)]
+        hourly = {"time": times} | {v: [4.5] * len(times) for v in params["hourly"].split(",")}
+        return 200, _json.dumps({"latitude": 51.5, "longitude": -2.6, "hourly": hourly})
+
+
+def test_weather_backfill_fills_the_lake_and_reruns_fetch_only_live_forecasts(spark, scratch):
+    from solarlake.plans.backfill_jobs import backfill_weather
+    schema = ("order_id long, region_id int, latitude double, longitude double, source string, start_date date, "
+              "end_date date, lead_days int, forecast_days int, variables array<string>")
+    days, names = (dt.date(2026, 1, 30), dt.date(2026, 2, 2)), ["temperature_2m"]
+    orders = spark.createDataFrame(
+        [(1, 3, 51.5, -2.6, "era5", *days, None, None, names),
+         (2, 4, 51.5, -2.6, "era5", *days, None, None, names),
+         (3, 3, 51.5, -2.6, "historical_forecast", *days, None, None, names),
+         (4, 3, 51.5, -2.6, "previous_runs", *days, 2, None, names),
+         (5, 3, 51.5, -2.6, "live_forecast", None, None, None, 1, names)], schema)
+    args = (f"{scratch}/store", f"{scratch}/weather", WeatherTransport)
+    first = backfill_weather(orders, *args, sleep=no_wait)
+    assert first.fetched.count() == 4
+    assert [(r.source, r.region_id, r.temperature_2m) for r in first.live.collect()] == [("live_forecast", 3, 4.5)]
+
+    def series():
+        rows = lake.read_weather_lake(spark, f"{scratch}/weather").filter("temperature_2m = 4.5")
+        return {(r.source, r.lead_days, r.region_id): r["count"]
+                for r in rows.groupBy("source", "lead_days", "region_id").count().collect()}
+
+    held = {("era5", 0, 3): 4, ("era5", 0, 4): 4, ("historical_forecast", 0, 3): 4, ("previous_runs", 2, 3): 4}
+    assert series() == held
+    second = backfill_weather(orders, *args, sleep=no_wait)
+    assert [r.source for r in second.fetched.collect()] == ["live_forecast"]
+    assert series() == held
+    later = spark.createDataFrame(
+        [(6, 3, 51.5, -2.6, "era5", dt.date(2026, 2, 3), dt.date(2026, 2, 3), None, None, names)], schema)
+    backfill_weather(later, *args, sleep=no_wait)
+    assert series() == held | {("era5", 0, 3): 5}
+
+
+class RevisingTransport:
+    """Serves one period whose value is the fetch's own second, or a list of regions; both invented for the tests."""
+
+    def get(self, request):
+        import json as _json
+        import time as _time
+        if request["url"].endswith("_list"):
+            kind = request["entity_type"]
+            return 200, _json.dumps({"meta": [f"{kind}_id", f"{kind}_name"], "data": [[21, f"{kind} twenty-one"]]})
+        return 200, _json.dumps({"meta": ["pes_id", "datetime_gmt", "generation_mw"],
+                                 "data": [[21, "2026-03-04T10:00:00Z", _time.time()]]})
+
+
+def test_refresh_fetches_stored_chunks_again_and_serves_the_newest(spark, scratch):
+    from solarlake.plans.backfill_jobs import backfill_outturn, fetch_region_lists
+    ranges = spark.createDataFrame(
+        [(1, "pes", 21, dt.date(2026, 3, 4), dt.date(2026, 3, 4), None)],
+        "order_id long, entity_type string, region_id int, start_date date, end_date date, extra_fields array<string>")
+    args = (f"{scratch}/store", f"{scratch}/lake", RevisingTransport, "https://feed.example/v4")
+
+    def value():
+        return [r.generation_mw for r in lake.read_outturn_lake(spark, f"{scratch}/lake").collect()]
+
+    backfill_outturn(ranges, *args, sleep=no_wait)
+    [old] = value()
+    assert backfill_outturn(ranges, *args, sleep=no_wait, refresh=True).fetched.count() == 1
+    [new] = value()
+    assert new > old
+    assert backfill_outturn(ranges, *args, sleep=no_wait).fetched.count() == 0
+    assert value() == [new]
+    regions = fetch_region_lists(spark, f"{scratch}/store", RevisingTransport, "https://feed.example/v4", sleep=no_wait)
+    assert {(r.list_type, r.region_id, r.region_name) for r in regions.collect()} == {
+        ("pes", 21, "pes twenty-one"), ("gsp", 21, "gsp twenty-one")}
+    backfill_outturn(ranges, *args, sleep=no_wait)
+    assert value() == [new]

@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from solarlake.functions.payloads import numbers_as_text
 from solarlake.operators import decode, requests
 from solarlake.operators.requests import InvalidRequests, enforce
 from solarlake.plans import ingest
@@ -123,6 +124,23 @@ def test_decode_rows_keeps_text_and_padding(spark):
     assert got == [(0, 0, "pes_id", "17"), (0, 1, "Name ", "A b"), (1, 0, "pes_id", "11"), (1, 1, "Name ", None)]
 
 
+def test_decode_rows_keeps_numbers_as_written(spark):
+    body = ('{"meta": ["a", "b \\" 7.50,", "c"], "data": [[1508.50, "x, 2.0, \\"3.10", -0.0001], '
+            '[12345678.5, 1E+3, true], [[6.0], null, "7.0"]]}')
+    frame = pv_frame(spark, [body]).withColumn("body", numbers_as_text(F.col("body")))
+    parsed = decode.usable(decode.with_generation_payload(frame))
+    got = [r.value for r in decode.decode_rows(parsed).orderBy("row_index", "col_index").collect()]
+    assert got[:6] == ["1508.50", 'x, 2.0, "3.10', "-0.0001", "12345678.5", "1E+3", "true"]
+    assert got[7:] == [None, "7.0"]
+
+
+def test_numbers_as_text_takes_long_bodies_and_leaves_malformed_ones(spark):
+    long = '{"data": [' + ", ".join(['["t", null]'] * 100_000) + ", [1.50]]}"
+    frame = spark.createDataFrame([(long,), ('{"a": 1.2.3}',), ('{"a": 01}',), (None,)], "body string")
+    got = [r[0] for r in frame.select(numbers_as_text(F.col("body"))).collect()]
+    assert got == [long.replace("1.50", '"1.50"'), '{"a": 1.2.3}', '{"a": 01}', None]
+
+
 def test_empty_data_gives_no_rows_with_the_schema(spark):
     rows = normalised(spark, ['{"meta": ["pes_id", "datetime_gmt"], "data": []}'])
     assert rows == []
