@@ -1,34 +1,32 @@
-"""Models trained on the lake with Spark ML.
+"""Models fitted on the lake.
 
 * ``generation_forecast_model``: day-ahead regional generation from
   leak-free weather (previous-runs forecasts at a one-day lead, never
-  reanalysis), trained on earlier hours and scored on held-out later hours.
+  reanalysis): each region's least-squares yield per unit of forecast radiation.
 * ``settled_value_model``: the settled value of a period from what its
-  early captures published, again scored on held-out later periods.
+  early captures published. Captures err less the later they are taken, so each
+  counts by the precision that captures of its age have shown.
 
-Both split by time rather than at random, so no held-out hour is
-predicted from a model that saw its neighbours, and both train random
-forests: Spark grows all trees level by level in one pass over the
-partitions per level, so training cost does not grow with rounds. The
-returned DataFrame holds the held-out rows with the prediction beside the
+Both split by time rather than at random, so no held-out hour is predicted
+from a model that saw its neighbours. Fitting is one aggregation over the
+training rows, and what is learned has a row per region or per hour of age.
+The returned DataFrame holds the held-out rows with the prediction beside the
 truth; :func:`holdout_error` summarises it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarlake.functions.time import utc_hour_of_day
-from solarlake.operators.settled import settled_values, with_time
+from solarlake.operators.settled import PERIOD, settled_values, with_time
 from solarlake.operators.weather import day_ahead_features
 from solarlake.sources.tables import outturn_lake, vintage_table, weather_lake
 
-WEATHER_FEATURES = ["shortwave_radiation", "temperature_2m", "cloud_cover", "hour_of_day", "month", "region_id"]
-CAPTURE_FEATURES = ["first_mw", "last_mw", "first_age_hours", "captures", "hour_of_day", "region_id", "early_change"]
+#: Captures taken later than this after a period's end aren't early.
+MAX_AGE_HOURS = 6
+#: Least relative error of a capture, so that no age counts without limit.
+LEAST_ERROR = 0.01
 
 
 def time_split(df: DataFrame, time_col: str, holdout: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -40,63 +38,49 @@ def time_split(df: DataFrame, time_col: str, holdout: float = 0.2) -> tuple[Data
     return df.filter(F.col(time_col) < boundary), df.filter(F.col(time_col) >= boundary)
 
 
-def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label: str) -> DataFrame:
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
-    model = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="predicted",
-                                  numTrees=40, maxDepth=8, seed=7)
-    fitted = Pipeline(stages=[assembler, model]).fit(train)
-    return fitted.transform(test).drop("features")
-
-
 def generation_forecast_model(outturn: DataFrame, weather: DataFrame, holdout: float = 0.2) -> DataFrame:
-    """Held-out hours with ``generation_mw`` and the day-ahead model's ``predicted_mw``."""
-    rows = day_ahead_features(outturn, weather).na.drop(subset=WEATHER_FEATURES).withColumn(
-        "region_id", F.col("region_id").cast("double"))
-    train, test = time_split(rows, "hour", holdout)
-    if train.isEmpty() or test.isEmpty():
-        return test.select(F.col("region_id").cast("int"), "hour", "generation_mw",
-                           F.lit(None).cast("double").alias("predicted_mw"))
-    scored = _fit_and_score(train, test, WEATHER_FEATURES, "generation_mw")
-    return scored.select(F.col("region_id").cast("int").alias("region_id"), "hour", "generation_mw",
-                         F.col("predicted").alias("predicted_mw"))
-
-
-def capture_features(vintage: DataFrame, outturn: DataFrame) -> DataFrame:
-    """Per period: first and latest published values, age of the first capture, capture count."""
-    first = F.max(F.struct((-F.unix_micros("captured_at_utc")).alias("k"), "generation_mw", "period_end_utc"))
-    last = F.max(F.struct("captured_at_utc", "generation_mw"))
-    per_period = with_time(vintage).groupBy("entity_type", "region_id", "time").agg(
-        first.alias("f"), last.alias("l"), F.count_distinct("captured_at_utc").alias("captures"))
-    features = per_period.select(
-        "entity_type", "region_id", "time",
-        F.col("f.generation_mw").alias("first_mw"),
-        F.col("l.generation_mw").alias("last_mw"),
-        ((-F.col("f.k") - F.unix_micros("f.period_end_utc")) / 3.6e9).alias("first_age_hours"),
-        F.col("captures").cast("double").alias("captures"),
-        utc_hour_of_day("time").alias("hour_of_day"),
-        (F.col("l.generation_mw") - F.col("f.generation_mw")).alias("early_change"),
-    )
-    return features.join(settled_values(outturn), ["entity_type", "region_id", "time"]).filter(
-        F.col("settled_mw").isNotNull())
-
+    """Held-out hours with ``generation_mw`` and the day-ahead model's ``predicted_mw``.
 
-def settled_value_model(vintage: DataFrame, outturn: DataFrame, holdout: float = 0.2) -> DataFrame:
-    """Held-out periods with ``settled_mw`` and the predicted settled value.
-
-    The model learns the revision still to come (settled minus latest
-    published value) rather than the value itself, so one model serves
-    regions whose output differs by orders of magnitude.
+    A region without training hours gets the yield of all regions together.
+    """
+    rows = day_ahead_features(outturn, weather).na.drop(subset=["shortwave_radiation", "region_id"])
+    train, test = time_split(rows, "hour", holdout)
+    sun, made = F.col("shortwave_radiation"), F.col("generation_mw")
+    slope = F.try_divide(F.sum(sun * made), F.sum(sun * sun))
+    yields = train.groupBy("region_id").agg(slope.alias("own"))
+    overall = train.agg(slope.alias("common"))
+    fitted = test.join(yields, "region_id", "left").join(F.broadcast(overall))
+    return fitted.select("region_id", "hour", "generation_mw", (F.coalesce("own", "common") * sun).alias("predicted_mw"))
+
+
+def early_captures(vintage: DataFrame, outturn: DataFrame, max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
+    """Published values of settled periods by ``age_hours``, up to ``max_age_hours`` after the period's end."""
+    age = (F.unix_micros("captured_at_utc") - F.unix_micros("period_end_utc")) / 3.6e9
+    published = with_time(vintage).filter(F.col("generation_mw").isNotNull()).select(
+        *PERIOD, "generation_mw", age.alias("age_hours"))
+    settled = settled_values(outturn).filter(F.col("settled_mw").isNotNull())
+    return published.filter(F.col("age_hours").between(0, max_age_hours)).distinct().join(settled, PERIOD)
+
+
+def settled_value_model(
+    vintage: DataFrame, outturn: DataFrame, holdout: float = 0.2, max_age_hours: float = MAX_AGE_HOURS
+) -> DataFrame:
+    """Held-out periods with their latest early value, ``settled_mw`` and its prediction.
+
+    The prediction is the mean of the early captures, each weighted by the
+    inverse square of the relative error at its age.
     """
-    rows = capture_features(vintage, outturn).na.drop(subset=CAPTURE_FEATURES).withColumn(
-        "region_id", F.col("region_id").cast("double")).withColumn(
-        "revision", F.col("settled_mw") - F.col("last_mw"))
+    rows = early_captures(vintage, outturn, max_age_hours).withColumn("age", F.floor("age_hours"))
     train, test = time_split(rows, "time", holdout)
-    if train.isEmpty() or test.isEmpty():
-        return test.select("entity_type", F.col("region_id").cast("int"), "time", "first_mw", "settled_mw",
-                           F.lit(None).cast("double").alias("predicted_mw"))
-    scored = _fit_and_score(train, test, CAPTURE_FEATURES, "revision")
-    return scored.select("entity_type", F.col("region_id").cast("int").alias("region_id"), "time", "first_mw",
-                         "settled_mw", (F.col("last_mw") + F.col("predicted")).alias("predicted_mw"))
+    error = F.avg(F.abs(F.col("generation_mw") - F.col("settled_mw")) / F.col("settled_mw"))
+    errors = train.filter("settled_mw > 0").groupBy("age").agg(error.alias("error"))
+    weight = 1 / F.pow(F.greatest(F.coalesce("error", F.lit(1.0)), F.lit(LEAST_ERROR)), F.lit(2))
+    weighted = test.join(errors, "age", "left").withColumn("weight", weight)
+    return weighted.groupBy(*PERIOD).agg(
+        F.max_by("generation_mw", F.struct("age_hours", "generation_mw")).alias("latest_mw"),
+        F.max("settled_mw").alias("settled_mw"),
+        (F.sum(F.col("weight") * F.col("generation_mw")) / F.sum("weight")).alias("predicted_mw"),
+    )
 
 
 def holdout_error(scored: DataFrame, truth: str, predicted: str = "predicted_mw") -> DataFrame:
