@@ -31,6 +31,9 @@ BASE, RATE, TOP = 1.001, 20.0, 65534
 #: Pairs are discarded when the similarity sought is this much less likely (in
 #: log units) than the best fit: odds of about one in two million for a true pair.
 LOG_ODDS = 12.5
+#: A pair of the similarity sought shares 48 registers on average, and fewer
+#: than this about once in three million.
+LEAST_SHARED = 30
 LEADER_GROWTH = 16
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FLIP = _RANDOM.integers(0, 2**32, REGISTERS, dtype=np.uint32)
@@ -59,7 +62,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     for i in range(0, len(short), 512):
         np.minimum(low, ((short[i : i + 512, None] ^ _FLIP) * _SCALE).min(axis=0), out=low)
     minima = -np.log1p(-(low + 0.5) / 2.0**32) / RATE
-    return np.clip(np.floor(1 - np.log(minima) / np.log(BASE)), 0, TOP).astype(">u2")
+    return np.clip(np.floor(1 - np.log(minima) / np.log(BASE)), 0, TOP).astype(np.int16)
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,14 +71,14 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for s in shingle_sets(batch.column("text")):
             sizes.append(len(s))
             digests.append(np.array([mixed(s).sum(), mixed(~s).sum()], dtype=np.uint64).tobytes() if len(s) else None)
-            sketches.append(registers(s).tobytes() if len(s) else None)
+            sketches.append(registers(s) if len(s) else None)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 batch.column("text_key"),
                 pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.binary()),
-                pa.array(sketches, pa.binary()),
+                pa.array(sketches, pa.list_(pa.int16())),
             ],
             ["doc_id", "text_key", "n_shingles", "digest", "sketch"],
         )
@@ -103,8 +106,7 @@ def plausible(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.
     """
     if not len(a):
         return pd.Series([], dtype=bool)
-    x = np.frombuffer(b"".join(a), dtype=">u2").reshape(-1, REGISTERS)
-    y = np.frombuffer(b"".join(b), dtype=">u2").reshape(-1, REGISTERS)
+    x, y = np.stack(a), np.stack(b)
     more, less = (x > y).sum(axis=1)[:, None], (x < y).sum(axis=1)[:, None]
     u = (n_a / (n_a + n_b)).to_numpy()[:, None]
     v = 1 - u
@@ -125,17 +127,28 @@ def plausible(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.
     return pd.Series((most[:, 0] >= sought - 1e-9) & (close >= best(0.0, most) - LOG_ODDS))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` whose full sets are similar enough, as links between labels."""
+def _candidates(live: DataFrame, first_round: bool) -> DataFrame:
+    """Pairs of a leading node ``a`` and another node ``b`` of its bucket that may be similar enough.
 
-    def with_side(df: DataFrame, other: DataFrame, side: str) -> DataFrame:
-        return df.join(other.select([F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in other.columns]), side)
-
-    light = nodes.select("node", "sketch", "n_shingles")
-    hopeful = with_side(with_side(pairs, light, "a"), light, "b").where(
-        plausible("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b")
-    )
-    both = with_side(with_side(hopeful.select(pairs.columns), sets, "a"), sets, "b")
+    The join itself compares set sizes and registers, so pairs that merely share
+    a bucket are never written. After the first round a pair is looked at only
+    in the first of the buckets that it shares.
+    """
+    columns = ["node", "label", "n_shingles", "sketch", "earlier", "leads"]
+    a, b = (live.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+    sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * MIN_PERCENT
+    equal = F.zip_with("sketch_a", "sketch_b", lambda x, y: (x == y).cast("int"))
+    shared = F.aggregate(equal, F.lit(0), lambda n, e: n + e)
+    once = F.lit(first_round) | ~F.arrays_overlap("earlier_a", "earlier_b")
+    met = a.where("leads_a").join(b, "bucket").where("label_a <> label_b and (not leads_b or node_a < node_b)")
+    close = met.where(sizes & once & (shared >= LEAST_SHARED))
+    close = close.where(plausible("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b"))
+    return close.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "label_a", "label_b").dropDuplicates(["a", "b"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of nodes whose full sets are similar enough, as links between labels."""
+    both = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
     return both.where(100 * shared >= MIN_PERCENT * union).select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
@@ -161,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     rows = staged(
         keyed.mapInArrow(
-            _sketch_batches, "doc_id bigint, text_key bigint, n_shingles bigint, digest binary, sketch binary"
+            _sketch_batches, "doc_id bigint, text_key bigint, n_shingles bigint, digest binary, sketch array<smallint>"
         ),
         "sketches",
     )
@@ -177,9 +190,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
-    width = 2 * BAND_REGISTERS
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(BANDS)])
-    spots = nodes.select("node", F.explode(bands).alias("bucket"))
+    bands = [F.xxhash64(F.lit(i), F.slice("sketch", i * BAND_REGISTERS + 1, BAND_REGISTERS)) for i in range(BANDS)]
+    spots = nodes.select("node", "n_shingles", "sketch", F.array(*bands).alias("bands"))
+    spots = spots.select("*", F.posexplode("bands").alias("band", "bucket"))
+    spots = spots.withColumn("earlier", F.slice("bands", F.lit(1), F.col("band"))).drop("bands", "band")
     shared = spots.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     live = staged(spots.join(shared, "bucket").withColumn("label", F.col("node")), "buckets")
 
@@ -202,13 +216,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         live = staged(live.withColumn("leads", (F.col("node") == F.col("lead")) | chance).drop("lead"), "live")
         if live.isEmpty():
             break
-        first = live.where("leads").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
-        pairs = live.join(first, "bucket").where("label <> label_a")
-        pairs = pairs.select("a", F.col("node").alias("b"), "label_a", F.col("label").alias("label_b"))
-        moves = components(_confirmed(pairs.dropDuplicates(["a", "b"]), nodes, sets)).toDF("label", "to")
+        moves = components(_confirmed(_candidates(live, leaders == 1), sets)).toDF("label", "to")
         moved = F.coalesce("to", "label").alias("label")
         named = named.join(moves, "label", "left").select("digest", "low_id", moved)
-        live = live.where("not leads").join(moves, "label", "left").select("bucket", "node", "n", moved)
+        live = live.where("not leads").join(moves, "label", "left").withColumn("label", moved).drop("to", "leads")
         leaders *= LEADER_GROWTH
 
     named = staged(named, "named")
