@@ -2,8 +2,10 @@
 
 Suffixes are kept only where a hash of their first words is the least of its
 surroundings, so two copies of a passage keep the same ones. Sorted, suffixes
-with the same beginning are neighbours. Neighbours from different texts are
-laid side by side and their match is extended to the left and to the right.
+with the same beginning are neighbours, and those that only one text has drop
+out. Around the others, every suffix that passes through them is sorted by as
+many words as a passage has: it is shared if its neighbours include another
+text. So a passage is found whatever longer or shorter ones overlap it.
 """
 
 from __future__ import annotations
@@ -12,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlake.llm.storage import staged, table
-from solarlake.llm.words import SPACED, Words, hash_words, runs, text_pieces
+from solarlake.llm.words import SPACED, hash_words, runs, text_pieces
 
 #: Passages of this many words or more are found.
 PASSAGE_WORDS = 50
@@ -24,86 +26,96 @@ PASSAGE_WORDS = 50
 #: together they fit in a passage.
 PREFIX_WORDS = 16
 NEIGHBOURS = PASSAGE_WORDS - PREFIX_WORDS + 1
+_SUFFIX = "first bigint, text_key bigint, at bigint"
+
+
+def _chosen(prefix: np.ndarray) -> np.ndarray:
+    """For each passage of a text, the place of the suffix chosen in it."""
+    around = np.lib.stride_tricks.sliding_window_view(prefix, NEIGHBOURS)
+    return around.argmin(axis=1) + np.arange(len(around))
+
+
+def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Row and word hashes of each text that is long enough for a passage."""
+    for row, _, data, rows in text_pieces(column):
+        words = hash_words(data, rows, SPACED)
+        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
+            if b - a >= PASSAGE_WORDS:
+                yield row + i, words.hashes[a:b]
+
+
+def _suffix_batch(keys: pa.Array, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    none = np.zeros(0, np.int64)
+    first = np.concatenate([none, *[f.view(np.int64) for _, f, _ in found]])
+    rows = np.repeat(np.array([r for r, _, _ in found], np.int64), [len(f) for _, f, _ in found])
+    at = np.concatenate([none, *[p for _, _, p in found]])
+    return pa.RecordBatch.from_arrays([pa.array(first), keys.take(pa.array(rows)), pa.array(at)], ["first", "text_key", "at"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, stop, data, rows in text_pieces(batch.column("text")):
-            words = hash_words(data, rows, SPACED)
-            found = [(np.zeros(0, np.int64),) * 4]
-            prefix = runs(words.hashes, PREFIX_WORDS)
-            for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-                own = prefix[a : b - PREFIX_WORDS + 1] if b - a >= PASSAGE_WORDS else prefix[:0]
-                if not len(own):
-                    continue
-                around = np.lib.stride_tricks.sliding_window_view(own, NEIGHBOURS)
-                at = np.unique(around.argmin(axis=1) + np.arange(len(around)))
-                after = at + PREFIX_WORDS
-                later = np.where(after < len(own), own[np.minimum(after, len(own) - 1)], 0)
-                found.append((np.full(len(at), row + i), own[at].view(np.int64), later.view(np.int64), at))
-            index, first, second, at = (np.concatenate(c) for c in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(first), pa.array(second), batch.column("text_key").take(pa.array(index)), pa.array(at)],
-                ["first", "second", "text_key", "at"],
-            )
+        found = []
+        for row, words in _texts(batch.column("text")):
+            prefix = runs(words, PREFIX_WORDS)
+            at = np.unique(_chosen(prefix))
+            found.append((row, prefix[at], at))
+        yield _suffix_batch(batch.column("text_key"), found)
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every passage whose chosen suffix is among ``places``, by a hash of all its words."""
+    for batch in batches:
+        found, places = [], batch.column("places")
+        for row, words in _texts(batch.column("text")):
+            at = np.flatnonzero(np.isin(_chosen(runs(words, PREFIX_WORDS)), places[row].values.to_numpy()))
+            found.append((row, runs(words, PASSAGE_WORDS)[at], at))
+        yield _suffix_batch(batch.column("text_key"), found)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each suffix of a sorted partition with the nearest one of another text that begins alike.
+    """The suffixes of a sorted partition that begin like one of another text.
 
-    The ends of the partition are passed on with null partners.
+    Those that begin like the partition's first or last row are all passed on,
+    because their neighbours may lie in the next partition.
     """
     table = pa.Table.from_batches(batches)
     if not table.num_rows:
         return
-    first, text, at = (table.column(c).to_numpy() for c in ("first", "text_key", "at"))
-    n = len(first)
-    starts = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (text[1:] != text[:-1])]))
-    run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
-    before, after = starts[run] - 1, np.append(starts, n)[run + 1]
-    has_before = (before >= 0) & (first[np.maximum(before, 0)] == first)
-    has_after = (after < n) & (first[np.minimum(after, n - 1)] == first)
-    other = np.where(has_before, before, np.minimum(after, n - 1))
-    mine = np.flatnonzero(has_before | has_after)
-    edge = np.unique([0, n - 1])
-    nothing = pa.nulls(len(edge), pa.int64())
-    both = pa.concat_arrays
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.concatenate([text[mine], text[edge]])),
-            both([pa.array(text[other[mine]]), nothing]),
-            both([pa.array(at[mine] - at[other[mine]]), nothing]),
-            pa.array(np.concatenate([first[mine], first[edge]])),
-            pa.array(np.concatenate([at[mine], at[edge]])),
-        ],
-        ["a", "b", "shift", "first", "at"],
-    )
-
-
-def _hashed(column: pa.Array) -> Iterator[tuple[int, Words]]:
-    for row, _, data, rows in text_pieces(column):
-        words = hash_words(data, rows, SPACED)
-        for i in range(len(rows) - 1):
-            yield words.hashes[words.first[i] : words.first[i + 1]]
-
-
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The matches of ``PASSAGE_WORDS`` words or more between two texts laid side by side."""
+    first, text = (table.column(c).to_numpy() for c in ("first", "text_key"))
+    starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
+    ends = np.append(starts[1:], len(first))
+    met = np.repeat(text[starts] != text[ends - 1], ends - starts)
+    edge = (first == first[0]) | (first == first[-1])
+    table = table.append_column("met", pa.array(met)).append_column("edge", pa.array(edge))
+    yield from table.filter(pa.array(met | edge)).to_batches()
+
+
+def _shared(suffixes: DataFrame, name: str) -> DataFrame:
+    """The suffixes whose ``first`` another text has too, found by sorting them."""
+    order = ["first", "text_key", "at"]
+    dealt = staged(suffixes, name).repartitionByRange(*order).sortWithinPartitions(*order)
+    near = staged(dealt.mapInArrow(_neighbours, f"{_SUFFIX}, met boolean, edge boolean"), f"shared-{name}")
+    across = near.where("edge").groupBy("first").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low <> high")
+    late = near.where("not met").join(F.broadcast(across.select("first")), "first", "left_semi")
+    return near.where("met").unionByName(late).select("text_key", "at")
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the word ranges of each text that touch or overlap."""
     for batch in batches:
-        out: tuple[list[int], list[int], list[int]] = ([], [], [])
-        keys = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("shifts").to_pylist(), strict=True)
-        for (a, b, shifts), x, y in zip(keys, _hashed(batch.column("text_a")), _hashed(batch.column("text_b")), strict=True):
-            for shift in shifts:
-                low, high = max(0, shift), min(len(x), len(y) + shift)
-                same = np.concatenate([[False], x[low:high] == y[low - shift : high - shift], [False]])
-                edges = np.flatnonzero(same[1:] != same[:-1]) + low
-                for start, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-                    if end - start >= PASSAGE_WORDS:
-                        for column, value in zip(out, (a, start, end), strict=True):
-                            column.append(value)
-                        for column, value in zip(out, (b, start - shift, end - shift), strict=True):
-                            column.append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["text_key", "start", "end"])
+        totals, spans = [], []
+        for row in batch.column("ranges"):
+            start, end = (row.values.field(c).to_numpy() for c in ("start", "end"))
+            order = np.argsort(start)
+            start, reach = start[order], np.maximum.accumulate(end[order])
+            opens = np.concatenate([[True], start[1:] > reach[:-1]])
+            start, end = start[opens], reach[np.append(opens[1:], True)]
+            totals.append(int((end - start).sum()))
+            spans.append([{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist(), strict=True)])
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("text_key"), pa.array(totals, pa.int64()), pa.array(spans, kind)], ["text_key", "n_repeated", "spans"]
+        )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -116,53 +128,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     text don't count. Null and shorter texts share nothing.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).where("text is not null")
-    chosen = staged(
-        keyed.select("text", "text_key").mapInArrow(_suffixes, "first bigint, second bigint, text_key bigint, at bigint"), "suffixes"
-    )
-    order = ["first", "second", "text_key", "at"]
-    met = staged(
-        chosen.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-            _neighbours, "a bigint, b bigint, shift bigint, first bigint, at bigint"
-        ),
-        "neighbours",
-    )
-    line = Window.partitionBy("first").orderBy("a", "at")
-    ends = met.where("b is null").select("a", "first", "at")
-    ends = ends.select("a", F.lag("a").over(line).alias("b"), (F.col("at") - F.lag("at").over(line)).alias("shift")).where("a <> b")
-    pairs = met.where("b is not null").select("a", "b", "shift").unionByName(ends)
-    turned = F.col("a") > F.col("b")
-    pairs = pairs.select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(turned, -F.col("shift")).otherwise(F.col("shift")).alias("shift")
-    )
-    pairs = pairs.groupBy("a", "b").agg(F.collect_set("shift").alias("shifts"))
+    begun = _shared(keyed.select("text", "text_key").mapInArrow(_suffixes, _SUFFIX), "suffixes")
+    places = begun.groupBy("text_key").agg(F.collect_set("at").alias("places"))
 
     copies = keyed.groupBy("text_key").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"))
     one = keyed.join(copies.withColumnRenamed("text_key", "key"), (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("low")))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    texts = staged(one.select("text_key", "text").join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]), "texts")
-    side_by_side = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    matches = side_by_side.mapInArrow(_extended, "text_key bigint, start bigint, end bigint").distinct()
+    texts = one.select("text_key", "text").join(places, "text_key").dropDuplicates(["text_key"])
+    passages = _shared(texts.mapInArrow(_passages, _SUFFIX), "passages")
+    matches = passages.select("text_key", F.col("at").alias("start"), (F.col("at") + PASSAGE_WORDS).alias("end"))
 
     whole = F.size(F.split(F.trim(F.regexp_replace("text", r"[\x09-\x0D ]+", " ")), " "))
     copied = one.where("n > 1").select("text_key", F.lit(0).cast("long").alias("start"), whole.cast("long").alias("end"))
-    matches = matches.unionByName(copied.where(F.col("end") >= PASSAGE_WORDS))
-    spans = F.array_sort(F.collect_set(F.struct("start", "end")))
-    merged = F.aggregate(
-        "spans",
-        F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (s["start"] <= F.element_at(done, -1)["end"]),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(
-                    F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(s))),
-    )
-    found = matches.groupBy("text_key").agg(spans.alias("spans")).withColumn("spans", merged)
-    total = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return keyed.select("doc_id", "text_key").join(found, "text_key").select("doc_id", total.alias("n_repeated"), "spans")
+    matches = matches.unionByName(copied.where(F.col("end") >= PASSAGE_WORDS).distinct())
+    ranges = matches.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    found = ranges.mapInArrow(_merged, "text_key bigint, n_repeated bigint, spans array<struct<start:bigint,end:bigint>>")
+    return keyed.select("doc_id", "text_key").join(found, "text_key").select("doc_id", "n_repeated", "spans")
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

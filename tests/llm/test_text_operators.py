@@ -85,6 +85,21 @@ def test_repeated_passages(docs, rows):
     assert Counter(map(tuple, got)) == Counter(brute_force.repeated_words(pairs(rows), repeated_passages.PASSAGE_WORDS))
 
 
+def test_passages_around_a_more_common_part(spark):
+    draw = random.Random(11)
+    notice = text(draw, 45).split(" ")
+    texts = [f"{text(draw, 30)} {' '.join(notice)} {text(draw, 30)}" for _ in range(40)]
+    for _ in range(12):
+        before, after = text(draw, 15), text(draw, 3)
+        texts += [f"{text(draw, 30)} {before} {' '.join(notice)} {text(draw, 30)}" for _ in range(2)]
+        texts += [f"{text(draw, 30)} {before[-12:]} {' '.join(notice[5:])} {after} {text(draw, 40)}" for _ in range(2)]
+        texts += [f"{text(draw, 30)} {text(draw, 8)} {' '.join(notice)} {after} {text(draw, 9)}" for _ in range(2)]
+    rows = list(enumerate(texts))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = Counter(map(tuple, found.select("doc_id", "n_repeated").collect()))
+    assert got == Counter(brute_force.repeated_words(rows, repeated_passages.PASSAGE_WORDS))
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(docs, rows):
     got = sharding.sharded(docs, 3).collect()
     assert len(got) == len(rows)
