@@ -1,16 +1,18 @@
 """Main text of web pages, by templates deduced from pages of one host.
 
 Page tokens (a text and where it stands) whose occurrence vectors over a
-host's pages are equal form an equivalence class. Classes that most pages hold
-are the host's template. What a page has besides fills the template's slots,
-and its main text lies in the slots that are not menus, notices and the like.
+host's pages are equal form an equivalence class. Classes that most pages hold,
+in one order and always in the same slots of larger classes, are the host's
+template. What a page has besides fills the template's slots; of that, only
+menus, notices and the like are left out by the names of their elements.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarlake.llm.storage import table
+from solarlake.llm.storage import staged, table
 
 #: A class belongs to the template if so many pages hold it, and over half of the host's.
 LEAST_PAGES = 3
@@ -44,21 +46,22 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _ENDS_PARAGRAPH = re.compile(r"address|article|aside|blockquote|div|dl|fieldset|footer|form|h[1-6]|header|hr|main|nav|ol|p|pre|section|table|ul")
 
 
-def blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
-    """The texts of a page outside menus, notices and the like, in order.
+def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
+    """The texts of a page in order.
 
-    Yields the path of elements, the text, and whether it lies in an article or
-    main element. Character references are decoded and white space is one blank.
+    Yields the path of elements, the text, whether it lies in an article or
+    main element, and whether in a menu, notice or the like. Character references are decoded and white space is one blank.
     """
     page = page or ""
     stack: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
 
-    def ended() -> Iterator[tuple[str, str, bool]]:
+    def ended() -> Iterator[tuple[str, str, bool, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not (stack and stack[-1][1]):
-            yield "/".join(s[0] for s in stack), text, bool(stack and stack[-1][2])
+        if text:
+            _, aside, main = stack[-1] if stack else ("", False, False)
+            yield "/".join(s[0] for s in stack), text, main, aside
 
     at = 0
     for tag in _TAG.finditer(page):
@@ -85,21 +88,79 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
     yield from ended()
 
 
-def _tokens(page: str | None) -> dict[int, int]:
-    """How often each text stands at its place in the page, outside articles."""
-    found = Counter(f"{path}\0{text}" for path, text, main in blocks(page) if not main)
-    return {xxhash.xxh64_intdigest(k) - 2**63: n for k, n in found.items()}
+def _token(path: str, text: str) -> int:
+    return xxhash.xxh64_intdigest(f"{path}\0{text}") - 2**63
+
+
+def _in_order(members: set[int], pages: list[list[int]]) -> list[list[int]]:
+    """Split a class into parts whose tokens follow one another alike on all pages.
+
+    Tokens that stand once on a page and change their order are left out.
+    """
+    held = [[t for t in page if t in members] for page in pages]
+    order = list(dict.fromkeys(held[0]))
+    if all(h == order * (len(h) // len(order)) for h in held):
+        return [order]
+    if any(len(h) > len(order) for h in held):
+        return [[t] for t in order]
+    for page in held:
+        rank = {t: i for i, t in enumerate(order)}
+        ends: list[int] = []
+        chains: list[list[int]] = []
+        for t in page:
+            if t in rank:
+                i = bisect_left(ends, rank[t])
+                ends[i : i + 1] = [rank[t]]
+                chains[i : i + 1] = [[*(chains[i - 1] if i else []), t]]
+        order = chains[-1]
+    return [order]
+
+
+def _nested(token: int, outer: list[int], pages: list[list[int]]) -> bool:
+    """Whether a token fills the same slots of a class on every page that has both."""
+    members, slots = set(outer), set()
+    for page in pages:
+        seen, own = 0, set()
+        once = sum(t in members for t in page) == len(outer)
+        for t in page:
+            if t in members:
+                seen += 1
+            elif t == token:
+                own.add(seen if once else seen % len(outer))
+        if seen and own:
+            slots.add((once, frozenset(own)))
+    return len({s for once, s in slots if once}) <= 1 and len({s for once, s in slots if not once}) <= 1
+
+
+def deduced(pages: list[list[int]]) -> set[int]:
+    """The template of a host, from the common tokens of its pages in order."""
+    vectors: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    for i, page in enumerate(pages):
+        for token, n in Counter(page).items():
+            vectors[token].append((i, n))
+    classes: dict[tuple, set[int]] = defaultdict(set)
+    for token, vector in vectors.items():
+        classes[tuple(vector)].add(token)
+    valid: list[list[int]] = []
+    for vector, members in sorted(classes.items(), key=lambda c: (-len(c[0]), -len(c[1]), c[0])):
+        for part in _in_order(members, [pages[i] for i, _ in vector]):
+            inside = [t for t in part if all(_nested(t, outer, pages) for outer in valid)]
+            if inside:
+                valid.append(inside)
+    return {t for part in valid for t in part}
 
 
 def main_text(page: str | None, template: set[int]) -> str:
-    """Join the blocks that fill the template's slots; of these, articles if there are any.
+    """Join the blocks that fill the template's slots, without menus, notices and the like.
 
-    A page that holds nothing besides the template keeps it.
+    A page that holds nothing besides the template keeps it. Without a template,
+    articles are taken if there are any.
     """
-    held = list(blocks(page))
-    chosen = [text for _, text, main in held if main]
-    if not chosen:
-        chosen = [t for path, t, _ in held if xxhash.xxh64_intdigest(f"{path}\0{t}") - 2**63 not in template]
+    held = [(path, text, main) for path, text, main, aside in blocks(page) if not aside]
+    if template:
+        chosen = [text for path, text, _ in held if _token(path, text) not in template]
+    else:
+        chosen = [text for _, text, main in held if main]
     return " ".join(chosen or [text for _, text, _ in held])
 
 
@@ -115,21 +176,25 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_tokens(page.as_py()) for page in batch.column("html")]
+            found = [[_token(path, text) for path, text, *_ in blocks(page.as_py())] for page in batch.column("html")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), batch.column("page"), pa.array([list(f.items()) for f in found], pa.map_(pa.int64(), pa.int64()))],
-                ["host", "page", "tokens"],
+                [batch.column("host"), batch.column("page"), pa.array(found, pa.list_(pa.int64()))], ["host", "page", "tokens"]
             )
 
-    page = F.xxhash64("page_id", "url", "html")
-    counted = own.select("host", page.alias("page"), "html").mapInArrow(tokens, "host string, page bigint, tokens map<bigint,bigint>")
-    vector = F.bit_xor(F.xxhash64("page", "n")).alias("vector")
-    placed = counted.select("host", "page", F.explode("tokens").alias("token", "n")).groupBy("host", "token")
-    classes = placed.agg(vector, F.count("*").alias("held")).where(F.col("held") >= LEAST_PAGES)
-    hosts = own.groupBy("host").agg(F.count("*").alias("n_pages"))
-    common = classes.join(hosts, "host").where("2 * held > n_pages")
-    template = common.groupBy("host", "vector").agg(F.collect_list("token").alias("members"))
-    template = template.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template"))
+    def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list(deduced(pages)) for pages in batch.column("pages").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.int64()))], ["host", "template"])
+
+    read = own.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(tokens, "host string, page bigint, tokens array<bigint>")
+    read = staged(read.dropDuplicates(["host", "page"]), "tokens")
+    held = read.select("host", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("host", "token").agg(F.count("*").alias("held"))
+    hosts = read.groupBy("host").agg(F.count("*").alias("n_pages"))
+    common = held.where(F.col("held") >= LEAST_PAGES).join(hosts, "host").where("2 * held > n_pages")
+    common = common.groupBy("host").agg(F.collect_list("token").alias("common"))
+    orders = read.join(common, "host").select("host", F.expr("filter(tokens, t -> array_contains(common, t))").alias("page")).distinct()
+    template = orders.where("size(page) > 0").groupBy("host").agg(F.collect_list("page").alias("pages"))
+    template = template.mapInArrow(deduce, "host string, template array<bigint>")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

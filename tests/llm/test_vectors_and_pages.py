@@ -41,3 +41,16 @@ def test_text_that_a_host_repeats_is_template(spark):
     got = {r.page_id: r for r in page_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert [got[i].text for i in range(5)] == [f"Story {i}" for i in range(5)]
     assert got[9].text == got[10].text == "" and got[11].text == "All alone" and got[11].n_chars == 9
+
+
+def test_template_reaches_into_main_and_text_outside_it_stays(spark):
+    body = "<main><p>Prices include tax</p><p>Story {0}</p><p>Call us</p></main><p>More of story {0}</p>"
+    pages = [(i, f"http://a.example/{i}", PAGE.format(before="", body=body.format(i))) for i in range(5)]
+    got = page_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i} More of story {i}" for i in range(5)}
+
+
+def test_only_classes_in_order_and_in_fixed_slots_are_template():
+    assert page_text.deduced([[1, 2, 3], [1, 2, 3, 9], [1, 2, 9, 3]]) == {1, 2, 3}
+    assert page_text.deduced([[1, 2, 3, 9], [1, 9, 2, 3], [1, 2, 3, 9]]) == {1, 2, 3}
+    assert page_text.deduced([[1, 5, 5, 2], [1, 5, 2], [1, 2]]) == {1, 2, 5}
