@@ -37,6 +37,8 @@ _ASIDE_NAME = re.compile(
     r"|cookies?|consent|notices?|newsletter|subscribe|share|social|related|breadcrumbs?|pop-?up|modal|widget|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that say whether a page has such a part, not that the element is one.
+_HAS_PART = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
 _MAIN = {"article", "main"}
 #: Elements that run within a line of text and so don't end a block.
 _INLINE = set(
@@ -50,18 +52,22 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
     """The texts of a page in order.
 
     Yields the path of elements, the text, whether it lies in an article or
-    main element, and whether in a menu, notice or the like. Character references are decoded and white space is one blank.
+    main element, and whether in a menu, notice or the like. Class names tell
+    such parts only outside articles, never for an element around an article,
+    and not if they would leave nothing of the page. Character references are decoded and white space is one blank.
     """
     page = page or ""
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, bool, bool, frozenset[int]]] = []
     parts: list[str] = []
+    held: list[tuple[str, str, bool, bool, frozenset[int]]] = []
+    around_main: set[int] = set()
 
-    def ended() -> Iterator[tuple[str, str, bool, bool]]:
+    def end() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, aside, main = stack[-1] if stack else ("", False, False)
-            yield "/".join(s[0] for s in stack), text, main, aside
+            _, aside, main, named = stack[-1] if stack else ("", False, False, frozenset())
+            held.append(("/".join(s[0] for s in stack), text, main, aside, named))
 
     at = 0
     for tag in _TAG.finditer(page):
@@ -70,7 +76,7 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
         name = (tag[3] or "").lower()
         if not name or name in _INLINE:
             continue
-        yield from ended()
+        end()
         if tag[2]:
             if any(s[0] == name for s in stack):
                 while stack.pop()[0] != name:
@@ -80,12 +86,19 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
             stack.pop()
         if name in _VOID or tag[4].endswith("/"):
             continue
-        _, aside, main = stack[-1] if stack else ("", False, False)
-        named = any(_ASIDE_NAME.search(a or b or c) for a, b, c in _NAMES.findall(tag[4])) and name not in ("html", "body")
+        _, aside, main, named = stack[-1] if stack else ("", False, False, frozenset())
+        if name in _MAIN:
+            around_main |= named
+        elif not main and name not in ("html", "body"):
+            if any(_ASIDE_NAME.search(_HAS_PART.sub("", a or b or c)) for a, b, c in _NAMES.findall(tag[4])):
+                named |= {at}
         header = name == "header" and not main
-        stack.append((name, aside or named or header or name in _ASIDE, main or name in _MAIN))
+        stack.append((name, aside or header or name in _ASIDE, main or name in _MAIN, named))
     parts.append(page[at:])
-    yield from ended()
+    end()
+    telling = any(not aside and named <= around_main for *_, aside, named in held)
+    for path, text, main, aside, named in held:
+        yield path, text, main, aside or (telling and not named <= around_main)
 
 
 def _token(path: str, text: str) -> int:

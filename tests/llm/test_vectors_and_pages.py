@@ -54,3 +54,12 @@ def test_only_classes_in_order_and_in_fixed_slots_are_template():
     assert page_text.deduced([[1, 2, 3], [1, 2, 3, 9], [1, 2, 9, 3]]) == {1, 2, 3}
     assert page_text.deduced([[1, 2, 3, 9], [1, 9, 2, 3], [1, 2, 3, 9]]) == {1, 2, 3}
     assert page_text.deduced([[1, 5, 5, 2], [1, 5, 2], [1, 2]]) == {1, 2, 5}
+
+
+def test_names_drop_no_element_with_an_article():
+    article = "<article class='post no-comments'><div class='article-header'><h1>Head</h1></div><p>Body</p></article>"
+    for name in ("has-sidebar", "header-layout", "content"):
+        page = f"<body><div class='{name}'>{article}<div class='sidebar'>Links</div></div></body>"
+        assert page_text.main_text(page, set()) == "Head Body"
+        assert page_text.main_text(page, {0}) == "Head Body"
+        assert page_text.main_text(f"<div class='{name}'><p>Plain</p></div>", set()) == "Plain"
