@@ -17,6 +17,15 @@ from solarlake.llm.storage import staged
 
 #: Long unbroken strings that hold a digit; most are no secrets.
 CANDIDATE = re.compile(r"(?<![\w+/=.-])(?=[\w+/=.-]*[0-9])[A-Za-z0-9_+/=.-]{16,}", re.ASCII)
+#: Values assigned to, or quoted after, a word for a secret, whatever their length and characters.
+ASSIGNED = re.compile(
+    r"(?:passw|passphrase|pwd|secret|token|key|credential|auth)[\w-]*[\"'\]]*"
+    r"(?:\s*(?:=>|:=|={1,3}|:|>)\s*|\s+(?:(?:is|was)\s+)?(?=[\"'`]))"
+    r"(?:\"((?:\\.|[^\"\\\n])+)\"|'((?:\\.|[^'\\\n])+)'|`([^`\n]+)`|(?![\"'`]{2})[\"'`]?([^\s\"'`<][^\s<]*))",
+    re.IGNORECASE,
+)
+#: The password in ``user:password@host``, with or without a scheme before it.
+IN_URL = re.compile(r"(?:://|(?<![^\s\"'=(<]))[^\s:/?#@\"'=(<]*:([^\s/?#]+)@(?=[\w\[])")
 #: Labelled findings that the forest and its word statistics are fitted on, at most.
 MOST_LABELS = 20_000
 CONTEXT = 60
@@ -56,21 +65,43 @@ class WordStatistics:
             sum(c.isupper() for c in value) / n,
             len(set(value)) / n,
             sum(not c.isalnum() for c in value) / n,
-            float(self.transitions[codes[:-1], codes[1:]].mean()),
+            float(self.transitions[codes[:-1], codes[1:]].mean()) if n > 1 else 0.0,
             covered / n,
             float(bool(_TEST_PATH.search(path or ""))),
             float(bool(_FOR.search(near))),
             float(bool(_AGAINST.search(near))),
             float(bool(re.search(r"[=:]\s*[\"']?$", before))),
             float(after[:1] in ("'", '"')),
+            float(after[:1] == "@"),
+            float(any(c.isspace() for c in value)),
         ]
 
 
 def candidates(text: str | None) -> Iterator[tuple[int, str, str, str]]:
-    """Start, value and surroundings of each candidate in a whole text."""
-    for found in CANDIDATE.finditer(text or ""):
-        a, b = found.span()
-        yield a, found[0], text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT]
+    """Start, value and surroundings of each candidate in a whole text.
+
+    A long string within an unbroken assigned value is no candidate of its own.
+    """
+    text = text or ""
+    spans = {found.span(1) for found in IN_URL.finditer(text)}
+    for found in ASSIGNED.finditer(text):
+        a, b = found.span(found.lastindex)
+        if found.lastindex == 4:
+            if text[max(0, found.start() - 40) : found.start()].rpartition(" ")[2].count("?"):
+                b = a + len(text[a:b].partition("&")[0])
+            b = a + len(text[a:b].rstrip(",;\"'`"))
+        if b > a:
+            spans.add((a, b))
+    whole = sorted(s for s in spans if not any(c.isspace() for c in text[s[0] : s[1]]))
+    i, reach = 0, 0
+    for found in CANDIDATE.finditer(text):
+        while i < len(whole) and whole[i][0] <= found.start():
+            reach = max(reach, whole[i][1])
+            i += 1
+        if found.end() > reach:
+            spans.add(found.span())
+    for a, b in sorted(spans):
+        yield a, text[a:b], text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT]
 
 
 def _described(docs: DataFrame, statistics: WordStatistics) -> DataFrame:

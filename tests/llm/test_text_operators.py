@@ -188,6 +188,23 @@ def test_forest_tells_secrets_from_look_alikes(spark):
     assert [(r.doc_id, r.value) for r in found.collect()] == [(1, secret)]
 
 
+def test_short_and_broken_secrets_are_candidates():
+    # All credentials are made up for the test.
+    cases = {
+        'password = "hunter2x"': "hunter2x",
+        "secret: correcthorse": "correcthorse",
+        '{"api_key": "a!b@c$d&e:f"}': "a!b@c$d&e:f",
+        "postgres://user:p@ss!1@host/db": "p@ss!1",
+        "user:pass@host": "pass",
+        "PWD=x": "x",
+        'the password is "two words"': "two words",
+        "https://a.example/?token=ab1&page=2": "ab1",
+        "token = 0123456789abcdef!0123456789abcdef": "0123456789abcdef!0123456789abcdef",
+    }
+    assert {t: [c[1] for c in secrets.candidates(t)] for t in cases} == {t: [v] for t, v in cases.items()}
+    assert not list(secrets.candidates('password = ""'))
+
+
 def test_empty_tables_stay_empty(spark, docs):
     none = docs.where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
