@@ -78,6 +78,11 @@ def payload_checks(pv: DataFrame, weather: DataFrame) -> DataFrame:
     return gen.unionByName(wx)
 
 
+def payload_problems(parsed: DataFrame) -> DataFrame:
+    """``response_id`` and first problem of the responses that can't be used."""
+    return parsed.select("response_id", F.col("payload.problem").alias("problem")).filter("problem is not null")
+
+
 def usable(df: DataFrame) -> DataFrame:
     """Keep only usable payloads' contents.
 

@@ -147,14 +147,16 @@ def weather_for_requests(requests: DataFrame, weather: DataFrame) -> DataFrame:
     return weather_rows(usable(with_weather_payload(served))).select(*WEATHER_COLUMNS)
 
 
-def live_forecast_latest(weather: DataFrame) -> DataFrame:
-    """Newest live forecast value per region and hour (latest fetch, ties highest id)."""
+def live_forecast_latest(
+    weather: DataFrame, variables: tuple[str, ...] = ("shortwave_radiation", "temperature_2m")
+) -> DataFrame:
+    """Newest live forecast of the variables per region and hour (latest fetch, ties highest id)."""
     live = usable(with_weather_payload(weather.filter(F.col("source") == "live_forecast")))
 
-    rows = weather_rows(live, ("shortwave_radiation", "temperature_2m"), carry=("fetched_at",))
-    newest = F.max(F.struct("fetched_at", "response_id", "shortwave_radiation", "temperature_2m")).alias("n")
+    rows = weather_rows(live, variables, carry=("fetched_at",))
+    newest = F.max(F.struct("fetched_at", "response_id", *variables)).alias("n")
     return rows.filter(F.col("time").isNotNull()).groupBy("region_id", "time").agg(newest).select(
-        "region_id", "time", "n.fetched_at", "n.shortwave_radiation", "n.temperature_2m")
+        "region_id", "time", "n.fetched_at", *[f"n.{v}" for v in variables])
 
 
 def incremental_requests(ranges: DataFrame, pv: DataFrame) -> DataFrame:
@@ -168,8 +170,7 @@ def incremental_requests(ranges: DataFrame, pv: DataFrame) -> DataFrame:
 def boundary_rows(pv: DataFrame) -> DataFrame:
     """Backfill responses holding periods that start before their requested first day.
 
-    Counted per response with higher-order functions over its rows: no
-    explode and no shuffle.
+    Early rows are counted where the body was parsed, so little is shuffled.
     """
     parsed = usable(with_generation_payload(outturn_responses(pv).filter(
         (F.col("namespace") == PV_NAMESPACE) & F.col("start_date").isNotNull())))

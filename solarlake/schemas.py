@@ -169,4 +169,8 @@ TABLES: dict[str, T.StructType] = {
     "outturn_bronze": OUTTURN_BRONZE,
     "vintage_bronze": VINTAGE,
     "weather_bronze": WEATHER_BRONZE,
+    # The same feeds for licence areas, whose region ids overlap those of supply points.
+    "pes_weather_orders": WEATHER_ORDERS,
+    "pes_weather_responses": WEATHER_RESPONSES,
+    "pes_weather_bronze": WEATHER_BRONZE,
 }

@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("backfill_ranges", "weather_orders", "pv_responses", "weather_responses",
-          "outturn_bronze", "vintage_bronze", "weather_bronze")
+          "outturn_bronze", "vintage_bronze", "weather_bronze",
+          "pes_weather_orders", "pes_weather_responses", "pes_weather_bronze")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from solarlake.plans import ingest_jobs, projections, settled_reports, vintage_reports, weather_reports
+from solarlake.plans import ingest_jobs, nowcast, projections, settled_reports, vintage_reports, weather_reports
 from tests.compare import same_rows
 
-MODULES = (settled_reports, vintage_reports, weather_reports, ingest_jobs, projections)
+MODULES = (settled_reports, vintage_reports, weather_reports, ingest_jobs, projections, nowcast)
 
 
 def _cases():
