@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -34,11 +34,18 @@ LOG_ODDS = 12.5
 #: A pair of the similarity sought shares 48 registers on average, and fewer
 #: than this about once in three million.
 LEAST_SHARED = 30
-LEADER_GROWTH = 16
+#: Further registers of which one bit each is kept, packed into 64-bit words. Two
+#: sets of the similarity sought differ in an eighth of them on average, and in
+#: more than this about once in three million.
+BIT_REGISTERS = 4096
+MOST_DIFFERENT = 618
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FLIP = _RANDOM.integers(0, 2**32, REGISTERS, dtype=np.uint32)
 _SCALE = _RANDOM.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
+_BIT_FLIP = _RANDOM.integers(0, 2**32, BIT_REGISTERS, dtype=np.uint32)
+_BIT_SCALE = _RANDOM.integers(0, 2**31, BIT_REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
@@ -65,6 +72,21 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(minima) / np.log(BASE)), 0, TOP).astype(np.int16)
 
 
+def register_bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of ``BIT_REGISTERS`` further minima of a non-empty set, in 64-bit words."""
+    low = np.full(BIT_REGISTERS, 2**32 - 1, dtype=np.uint32)
+    short = shingles.astype(np.uint32)
+    for i in range(0, len(short), 16):
+        np.minimum(low, ((short[i : i + 16, None] ^ _BIT_FLIP) * _BIT_SCALE).min(axis=0), out=low)
+    return np.packbits(mixed(low.astype(np.uint64)) & np.uint64(1) > 0).view(np.int64)
+
+
+def _bit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [register_bits(s.values.to_numpy().view(np.uint64)) for s in batch.column("shingles")]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bits, pa.list_(pa.int64()))], ["node", "bits"])
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, sketches = [], [], []
@@ -127,31 +149,55 @@ def plausible(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.
     return pd.Series((most[:, 0] >= sought - 1e-9) & (close >= best(0.0, most) - LOG_ODDS))
 
 
-def _candidates(live: DataFrame, first_round: bool) -> DataFrame:
-    """Pairs of a leading node ``a`` and another node ``b`` of its bucket that may be similar enough.
+def _near_leaders(live: DataFrame) -> DataFrame:
+    """Pairs of a bucket's leading node ``a`` and another node ``b`` of it that may be similar enough.
 
     The join itself compares set sizes and registers, so pairs that merely share
-    a bucket are never written. After the first round a pair is looked at only
-    in the first of the buckets that it shares.
+    a bucket are never written.
     """
-    columns = ["node", "label", "n_shingles", "sketch", "earlier", "leads"]
-    a, b = (live.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
-    sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * MIN_PERCENT
+    a, b = (live.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n_shingles", "sketch", "leads")]) for side in "ab")
     equal = F.zip_with("sketch_a", "sketch_b", lambda x, y: (x == y).cast("int"))
     shared = F.aggregate(equal, F.lit(0), lambda n, e: n + e)
-    once = F.lit(first_round) | ~F.arrays_overlap("earlier_a", "earlier_b")
-    met = a.where("leads_a").join(b, "bucket").where("label_a <> label_b and (not leads_b or node_a < node_b)")
-    close = met.where(sizes & once & (shared >= LEAST_SHARED))
+    met = a.where("leads_a").join(b.where("not leads_b"), "bucket")
+    close = met.where(_sizes_fit() & (shared >= LEAST_SHARED))
     close = close.where(plausible("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b"))
-    return close.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "label_a", "label_b").dropDuplicates(["a", "b"])
+    return close.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _sizes_fit() -> Column:
+    return F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * MIN_PERCENT
+
+
+def _sharing_rare_shingles(live: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of nodes of different ``label`` that may be similar enough, by their rarest shingles.
+
+    Two sets of the similarity sought share one of the rarest shingles of each:
+    those that remain if the least number that they must share is left out, and
+    one more. Documents that share a frequent passage, but little else, don't meet.
+    """
+    shingles = live.select("node").join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    held = shingles.join(common, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("held"))
+    needed = F.ceil(F.col("n_shingles") * MIN_PERCENT / 100)
+    # Shingles that no other node has are the rarest, but can't be shared.
+    rare = F.greatest(F.size("held") - needed + 1, F.lit(0)).cast("int")
+    bits = live.select("node").join(sets, "node").mapInArrow(_bit_batches, "node bigint, bits array<bigint>")
+    columns = ["node", "label", "n_shingles", "bits"]
+    rows = live.join(held, "node").join(bits, "node").select(*columns, F.explode(F.slice("held", F.lit(1), rare)["shingle"]).alias("shingle"))
+    rows = staged(rows, "rare-shingles")
+    a, b = (rows.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+    differing = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    close = F.aggregate(differing, F.lit(0), lambda n, d: n + d) <= MOST_DIFFERENT
+    met = a.join(b, "shingle").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & _sizes_fit() & close)
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of nodes whose full sets are similar enough, as links between labels."""
+    """The pairs of nodes whose full sets are similar enough."""
     both = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
-    return both.where(100 * shared >= MIN_PERCENT * union).select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+    return both.where(100 * shared >= MIN_PERCENT * union).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -164,12 +210,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     included, have no shingles and link with nothing. Rows with equal sets are
     one node. A null ``doc_id`` gives way to any other in its component.
 
-    Nodes that share a band of registers meet in a bucket. A bucket never
-    yields all its pairs at once: one node, another in each bucket, is compared
-    with all others, links found so
-    far join nodes into components, and the search goes on, with
-    ``LEADER_GROWTH`` times as many nodes a round, only between components that
-    still share a bucket.
+    Nodes that share a band of registers meet in a bucket, and each bucket's
+    leading node is compared with all others. That joins most copies. Where a
+    bucket's nodes are still in several components, all their links are found by
+    the rarest shingles of their sets, so neither step writes all pairs of a bucket.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     rows = staged(
@@ -191,11 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "nodes",
     )
     bands = [F.xxhash64(F.lit(i), F.slice("sketch", i * BAND_REGISTERS + 1, BAND_REGISTERS)) for i in range(BANDS)]
-    spots = nodes.select("node", "n_shingles", "sketch", F.array(*bands).alias("bands"))
-    spots = spots.select("*", F.posexplode("bands").alias("band", "bucket"))
-    spots = spots.withColumn("earlier", F.slice("bands", F.lit(1), F.col("band"))).drop("bands", "band")
-    shared = spots.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    live = staged(spots.join(shared, "bucket").withColumn("label", F.col("node")), "buckets")
+    spots = nodes.select("node", "n_shingles", "sketch", F.explode(F.array(*bands)).alias("bucket"))
+    order = F.struct(F.xxhash64("bucket", "node"), "node")
+    shared = spots.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order)["node"].alias("lead")).where("n > 1")
+    live = staged(spots.join(shared, "bucket").withColumn("leads", F.col("node") == F.col("lead")).drop("n", "lead"), "buckets")
 
     wanted = nodes.join(live.select("node").distinct(), "node", "left_semi").select("node", "pick.*")
     texts = keyed.alias("d").join(
@@ -205,23 +248,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = texts.select("node", "text").mapInArrow(_set_batches, "node bigint, shingles array<bigint>")
     sets = staged(sets.dropDuplicates(["node"]), "sets")
 
-    named = nodes.select("digest", "low_id", F.col("node").alias("label"))
-    leaders = 1
-    while True:
-        ends = live.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("bucket", "node"), "node")).alias("lead"), F.min("label").alias("low"), F.max("label").alias("high")
-        )
-        live = live.join(ends.where("low <> high").select("bucket", F.col("lead.node").alias("lead")), "bucket")
-        chance = (F.xxhash64("bucket", "node").bitwiseAND(2**30 - 1) / 2.0**30) * F.col("n") < leaders - 1
-        live = staged(live.withColumn("leads", (F.col("node") == F.col("lead")) | chance).drop("lead"), "live")
-        if live.isEmpty():
-            break
-        moves = components(_confirmed(_candidates(live, leaders == 1), sets)).toDF("label", "to")
-        moved = F.coalesce("to", "label").alias("label")
-        named = named.join(moves, "label", "left").select("digest", "low_id", moved)
-        live = live.where("not leads").join(moves, "label", "left").withColumn("label", moved).drop("to", "leads")
-        leaders *= LEADER_GROWTH
-
+    links = staged(_confirmed(_near_leaders(live), sets), "links")
+    labels = components(links)
+    placed = live.select("bucket", "node", "n_shingles").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    split = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    apart = staged(placed.join(split, "bucket").select("node", "label", "n_shingles").distinct(), "apart")
+    further = _confirmed(_sharing_rare_shingles(apart, sets), sets)
+    labels = components(links.unionByName(further))
+    named = nodes.select("digest", "low_id", "node").join(labels, "node", "left")
+    named = named.select("digest", "low_id", F.coalesce("label", "node").alias("label"))
     named = staged(named, "named")
     named = named.join(named.groupBy("label").agg(F.min("low_id").alias("component_id")), "label")
     found = rows.drop("sketch").join(named.select("digest", F.col("component_id").alias("reached")), "digest", "left")
