@@ -12,13 +12,15 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from solarlake.llm.storage import staged, table
 
 SHARDS = 16
+#: Working columns, named so that they clash with none of the documents' own.
+KEY, RANGE, BEFORE = "_sharding_key", "_sharding_range", "_sharding_before"
 #: Ranges hold about so many bytes each; small inputs are cut into as many ranges at least.
 RANGE_BYTES = 256 << 20
 LEAST_RANGES = 2048
@@ -26,8 +28,7 @@ SAMPLES_PER_RANGE = 8
 #: Low bits of a key, which separate documents of equal text.
 _DOC_BITS = 20
 _ROUNDS = 6
-#: Copies of one text are kept in one shard up to this share of a shard's bytes.
-MOST_TOGETHER = 0.25
+_LOW = (1 << _DOC_BITS) - 1
 
 
 def size_of(text: str) -> Column:
@@ -36,20 +37,30 @@ def size_of(text: str) -> Column:
 
 
 def shard_key() -> Column:
-    low = (1 << _DOC_BITS) - 1
-    return F.xxhash64("text").bitwiseAND(~low).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(low))
+    return F.xxhash64("text").bitwiseAND(~_LOW).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(_LOW))
 
 
-def _splitters(rows: DataFrame, total: int, ranges: int) -> np.ndarray:
-    """Quantiles of the keys by size, from a sample of bounded expected number."""
+def _splitters(rows: DataFrame, total: int, ranges: int, shard_bytes: float) -> np.ndarray:
+    """Quantiles of the keys by size, from a sample of bounded expected number.
+
+    They are moved to where a text begins, and a text that could fill a range has
+    one to itself. Only copies of a text that exceed a whole shard are cut.
+    """
     rate = SAMPLES_PER_RANGE * ranges / max(total, 1)
-    chance = F.xxhash64("key", F.lit("sample")).bitwiseAND(2**40 - 1) / 2.0**40
-    drawn = rows.where(chance < F.col("size") * rate).select("key", "size").toPandas().sort_values("key")
+    chance = F.xxhash64(KEY, F.lit("sample")).bitwiseAND(2**40 - 1) / 2.0**40
+    drawn = rows.where(chance < F.col("size") * rate).select(KEY, "size").toPandas().sort_values(KEY)
     if not len(drawn):
         return np.zeros(0, np.int64)
-    weight = np.maximum(drawn["size"].to_numpy() * rate, 1.0).cumsum()
-    cuts = np.searchsorted(weight, weight[-1] * np.arange(1, ranges) / ranges, side="left")
-    return np.unique(drawn["key"].to_numpy(np.int64)[cuts])
+    begins = drawn[KEY].to_numpy(np.int64) & ~np.int64(_LOW)
+    weight = np.maximum(drawn["size"].to_numpy() * rate, 1.0)
+    sums = weight.cumsum()
+    cuts = np.searchsorted(sums, sums[-1] * np.arange(1, ranges) / ranges, side="left")
+    texts, at = np.unique(begins, return_inverse=True)
+    held = np.bincount(at, weights=weight) / rate
+    heavy = held > total / ranges
+    pieces = np.where(held > shard_bytes, np.ceil(held * ranges / total), 0).astype(int)
+    inner = [texts[i] + (np.arange(pieces[i]) << _DOC_BITS) // pieces[i] for i in np.flatnonzero(pieces)]
+    return np.unique(np.concatenate([begins[cuts], texts[heavy], texts[heavy] + (_LOW + 1), *inner]))
 
 
 def _range_of(splitters: np.ndarray, rows: DataFrame) -> Column:
@@ -58,21 +69,7 @@ def _range_of(splitters: np.ndarray, rows: DataFrame) -> Column:
     def find(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(shared.value, keys.to_numpy(np.int64), side="right").astype(np.int32))
 
-    return F.pandas_udf(find, IntegerType())("key")
-
-
-def _blocks(held: pd.DataFrame, limit: float) -> list[list]:
-    """Ranges that stay together: neighbours that share a text, up to ``limit`` bytes."""
-    blocks: list[list] = []
-    size = 0
-    for row in held.sort_values("range").itertuples():
-        joined = blocks and blocks[-1][-1].high >> _DOC_BITS == row.low >> _DOC_BITS and size + row.bytes <= limit
-        if joined:
-            blocks[-1].append(row)
-        else:
-            blocks.append([row])
-        size = row.bytes + (size if joined else 0)
-    return blocks
+    return F.pandas_udf(find, IntegerType())(KEY)
 
 
 def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -80,40 +77,36 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Adds ``size``, ``shard`` (from 0) and ``slot`` (gapless from 0 within a
     shard) to the columns of ``docs``, replacing any of these names. Documents
-    of equal text share a shard, unless they fill more than ``MOST_TOGETHER``
-    of one. Rows that agree in both text and ``doc_id`` are never separated.
-    An empty table stays empty.
+    of equal text share a shard, unless they exceed a whole one. Rows that agree
+    in both text and ``doc_id`` are never separated. An empty table stays empty.
     """
     spark = docs.sparkSession
-    docs = docs.drop("size", "shard", "slot", "key")
-    keyed = docs.withColumns({"size": size_of("text"), "key": shard_key()})
-    light = staged(keyed.select("key", "size"), "keys")
+    docs = docs.drop("size", "shard", "slot")
+    keyed = docs.withColumns({"size": size_of("text"), KEY: shard_key()})
+    light = staged(keyed.select(KEY, "size"), "keys")
     total = light.agg(F.sum("size")).first()[0] or 0
     ranges = max(LEAST_RANGES, total // RANGE_BYTES)
-    splitters, full = _splitters(light, total, ranges), 2 * total / ranges
+    splitters, full = _splitters(light, total, ranges, total / shards), 2 * total / ranges
     for last in [*[False] * _ROUNDS, True]:
-        within = light.withColumn("range", _range_of(splitters, light))
-        measures = [F.sum("size").alias("bytes"), F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")]
-        held = within.groupBy("range").agg(*measures).toPandas()
-        over = held[(held["bytes"] > full) & (held["low"] < held["high"])]
+        within = light.withColumn(RANGE, _range_of(splitters, light))
+        measures = [F.sum("size").alias("bytes"), F.count("*").alias("n"), F.min(KEY).alias("low"), F.max(KEY).alias("high")]
+        held = within.groupBy(F.col(RANGE).alias("range")).agg(*measures).toPandas()
+        over = held[(held["bytes"] > full) & (held["low"] // (_LOW + 1) < held["high"] // (_LOW + 1))]
         if over.empty or last:
             break
-        crowded = within.join(F.broadcast(spark.createDataFrame(over[["range"]].astype("int32"), "range int")), "range")
+        crowded = within.join(F.broadcast(spark.createDataFrame(over[["range"]].astype("int32"), f"{RANGE} int")), RANGE)
         crowd = int(over["bytes"].sum())
-        finer = _splitters(crowded, crowd, 1 + 2 * crowd * ranges // total)
-        splitters = np.union1d(splitters, np.union1d(finer, over["high"].to_numpy(np.int64)))
+        finer = _splitters(crowded, crowd, 1 + 2 * crowd * ranges // total, total / shards)
+        splitters = np.union1d(splitters, np.union1d(finer, over["high"].to_numpy(np.int64) & ~np.int64(_LOW)))
     loads, plan = [(0, 0, s) for s in range(shards)], []
-    for block in sorted(_blocks(held, total / shards * MOST_TOGETHER), key=lambda b: -sum(r.bytes for r in b)):
+    for row in held.sort_values(["bytes", "range"], ascending=False).itertuples():
         size, n, shard = heapq.heappop(loads)
-        for row in block:
-            plan.append((int(row.range), shard, n))
-            size, n = size + int(row.bytes), n + int(row.n)
-        heapq.heappush(loads, (size, n, shard))
-    dealt = F.broadcast(spark.createDataFrame(plan, "range int, shard int, before long"))
-    placed = keyed.withColumn("range", _range_of(splitters, keyed)).join(dealt, "range")
-    return placed.withColumn("slot", F.expr("before + row_number() OVER (PARTITION BY range ORDER BY key, doc_id) - 1")).drop(
-        "range", "before", "key"
-    )
+        plan.append((int(row.range), shard, n))
+        heapq.heappush(loads, (size + int(row.bytes), n + int(row.n), shard))
+    dealt = F.broadcast(spark.createDataFrame(plan, f"{RANGE} int, shard int, {BEFORE} long"))
+    placed = keyed.withColumn(RANGE, _range_of(splitters, keyed)).join(dealt, RANGE)
+    within_range = F.row_number().over(Window.partitionBy(RANGE).orderBy(KEY, "doc_id"))
+    return placed.withColumn("slot", F.col(BEFORE) + within_range - 1).drop(RANGE, BEFORE, KEY)
 
 
 def run_sharded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -59,15 +60,28 @@ def counter(definition: str) -> Callable[[list[str]], list[int]]:
         and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in specials)
     )
     if not plain:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return _library_counter(definition)
     letters, named = _byte_letters(), {t["content"]: t["id"] for t in specials}
     ranks = {bytes(letters[c] for c in word): i for word, i in parts["model"]["vocab"].items() if word not in named}
     encoding = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=named)
-    return lambda texts: [len(encoding.encode(t, allowed_special="all")) for t in texts]
+
+    def count(text: str) -> int:
+        try:
+            return len(encoding.encode(text, allowed_special="all"))
+        except ValueError:
+            # Its pattern gives up on runs of about a million blanks.
+            return _library_counter(definition)([text])[0]
+
+    return lambda texts: [count(t) for t in texts]
+
+
+@lru_cache(maxsize=1)
+def _library_counter(definition: str) -> Callable[[list[str]], list[int]]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _counter(name: str, shared: Broadcast) -> Callable[[list[str]], list[int]]:

@@ -5,6 +5,7 @@ All texts, credentials included, are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
@@ -100,6 +101,25 @@ def test_passages_around_a_more_common_part(spark):
     assert got == Counter(brute_force.repeated_words(rows, repeated_passages.PASSAGE_WORDS))
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Many texts of 40 copies each, one that fills most of a shard, and one that exceeds two; all made up."""
+    draw = random.Random(9)
+    texts = [t for k in range(500) for t in [f"{k} {text(draw, 20)}"] * 40] + ["large " * 40] * 1500 + ["huge " * 40] * 15000
+    docs = spark.createDataFrame([(i, t, "b", "k") for i, t in enumerate(texts)], "doc_id long, text string, before string, key string")
+    got = sharding.sharded(docs, 8).toPandas()
+    shards = got.groupby("text")["shard"].nunique()
+    assert (shards[~shards.index.str.startswith("huge")] == 1).all()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(got) == len(texts) and sizes.max() < 1.05 * sizes.mean() and len(sizes) == 8
+    assert set(got["before"]) == {"b"} and set(got["key"]) == {"k"}
+    assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
+
+
+def test_a_million_blanks_are_counted():
+    definition = open(f"{os.environ['TOKENIZER_DIR']}/{token_counts.TOKENIZER_FILE}", encoding="utf-8").read()
+    assert token_counts.counter(definition)([" " * 1_000_000 + "a", "a"]) == [1_000_000, 1]
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(docs, rows):
     got = sharding.sharded(docs, 3).collect()
     assert len(got) == len(rows)
