@@ -183,13 +183,16 @@ def _sharing_rare_shingles(live: DataFrame, sets: DataFrame) -> DataFrame:
     rare = F.greatest(F.size("held") - needed + 1, F.lit(0)).cast("int")
     bits = live.select("node").join(sets, "node").mapInArrow(_bit_batches, "node bigint, bits array<bigint>")
     columns = ["node", "label", "n_shingles", "bits"]
-    rows = live.join(held, "node").join(bits, "node").select(*columns, F.explode(F.slice("held", F.lit(1), rare)["shingle"]).alias("shingle"))
-    rows = staged(rows, "rare-shingles")
-    a, b = (rows.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+    rows = live.join(held, "node").join(bits, "node").select(*columns, F.slice("held", F.lit(1), rare)["shingle"].alias("rare"))
+    rows = rows.select(*columns, "rare", F.posexplode("rare").alias("place", "shingle"))
+    # A pair counts at the first of the rare shingles that it shares.
+    rows = staged(rows.withColumn("earlier", F.slice("rare", F.lit(1), F.col("place"))).drop("rare", "place"), "rare-shingles")
+    a, b = (rows.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in [*columns, "earlier"]]) for side in "ab")
     differing = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     close = F.aggregate(differing, F.lit(0), lambda n, d: n + d) <= MOST_DIFFERENT
-    met = a.join(b, "shingle").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & _sizes_fit() & close)
-    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    apart = (F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b"))
+    met = a.join(b, "shingle").where(apart & _sizes_fit() & ~F.arrays_overlap("earlier_a", "earlier_b") & close)
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
