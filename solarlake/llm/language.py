@@ -30,6 +30,8 @@ MOST_LANGUAGES = 5000
 #: Documents below this score resemble no profile.
 MIN_SCORE = 0.1
 _PARTS = 64
+#: Counts of so many texts are held before they are summed.
+_HELD_COUNTS = 256
 
 
 @lru_cache(maxsize=1)
@@ -57,6 +59,12 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(grams), return_counts=True)
 
 
+def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of several texts and their counts together."""
+    grams, at = np.unique(np.concatenate([g for g, _ in counts]), return_inverse=True)
+    return grams, np.bincount(at, weights=np.concatenate([n for _, n in counts]), minlength=len(grams)).astype(np.int64)
+
+
 def _top(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The most frequent n-grams in order; ties by code."""
     return grams[np.lexsort((grams, -counts))[:PROFILE_SIZE]]
@@ -93,10 +101,13 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, texts in frame.groupby("lang")["text"]:
-                held = [ngram_counts(t) for t in texts]
-                grams, at = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
-                n = np.bincount(at, weights=np.concatenate([c for _, c in held]), minlength=len(grams))
-                yield pd.DataFrame({"lang": lang, "gram": grams, "n": n.astype(np.int64)})
+                held: list[tuple[np.ndarray, np.ndarray]] = []
+                for text in texts:
+                    held.append(ngram_counts(text))
+                    if len(held) == _HELD_COUNTS:
+                        held = [_summed(held)]
+                grams, n = _summed(held)
+                yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
 
     known = labelled.where("text is not null and lang is not null").select("lang", "text")
     counts = known.mapInPandas(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
