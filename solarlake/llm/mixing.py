@@ -142,11 +142,11 @@ def copy_numbers(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with all columns."""
-    numbers = copy_numbers(docs).groupBy("row_key", "doc_id").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
-    numbers = numbers.select(F.col("row_key").alias("_key"), F.col("doc_id").alias("_id"), "_copies")
-    keyed = docs.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
-    taken = keyed.join(numbers, (F.col("_row") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    taken = taken.dropDuplicates(["_key", "_id"])
+    numbers = copy_numbers(docs).groupBy(F.struct("row_key", "doc_id").alias("_key")).agg(F.sum("copies").alias("_copies"))
+    row_key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("row_key")
+    # Rows are joined and deduplicated by the same column, so their texts are shuffled once.
+    keyed = docs.withColumn("_row", F.struct(row_key, "doc_id"))
+    taken = keyed.join(numbers.where("_copies > 0"), F.col("_row") == F.col("_key")).dropDuplicates(["_key"])
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 
