@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from solarlake.llm import near_vectors, page_text
@@ -63,3 +65,29 @@ def test_names_drop_no_element_with_an_article():
         assert page_text.main_text(page, set()) == "Head Body"
         assert page_text.main_text(page, {0}) == "Head Body"
         assert page_text.main_text(f"<div class='{name}'><p>Plain</p></div>", set()) == "Plain"
+
+
+def test_articles_shown_at_several_addresses_stay_whole(spark):
+    article = "<article><h1>Rain ahead</h1><p>It will rain in the north until noon.</p><p>Updated {0}:00</p></article>"
+    pages = [(i, f"http://a.example/{i}", PAGE.format(before="<p>Notice</p>", body=article.format(i))) for i in range(4)]
+    got = page_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Rain ahead It will rain in the north until noon. Updated {i}:00" for i in range(4)}
+
+
+def test_large_hosts_are_split_alike(spark, monkeypatch):
+    body = "<p>All rights reserved</p><div>{0}</div><p>Story {1}</p>"
+    rows = [(i, f"http://a.example/{i}", PAGE.format(before="<p>Hi</p>" * (i % 3), body=body.format("Ad" * (i % 2), i))) for i in range(40)]
+    pages = spark.createDataFrame([*rows, rows[0], (None, None, None)], "page_id long, url string, html string")
+    whole = sorted(map(str, page_text.page_texts(pages).collect()))
+    monkeypatch.setattr(page_text, "PAGES_TOGETHER", 3)
+    monkeypatch.setattr(page_text, "ORDERS_TOGETHER", 4)
+    assert sorted(map(str, page_text.page_texts(pages).collect())) == whole and len(whole) == 42
+    assert page_text.page_texts(pages.limit(0)).count() == 0
+
+
+def test_reading_takes_time_in_proportion_to_length():
+    for piece in ("<a ", "<a href='", "<!", "</a ", "<div class=menu>x", "<p =\"", "</b", "<div></p>"):
+        start = time.process_time()
+        list(page_text.blocks(piece * 100_000))
+        assert time.process_time() - start < 5, piece
+    assert page_text.main_text("<p>if a <b and c", set()) == "if a <b and c"
