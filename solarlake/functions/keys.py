@@ -11,10 +11,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEY_HEX_DIGITS = 16
+#: Lists and objects may lie this deep in a parameter.
+MOST_NESTED = 32
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# A member of a flat JSON object: its name, and its value as text, object or list, or number.
-_MEMBER = r'"((?:[^"\\]|\\.)*)"\s*:\s*("(?:[^"\\]|\\.)*"|\[[^\]]*\]|\{[^}]*\}|[^,}\s]+)'
+
+def _nested(depth: int) -> str:
+    """Pattern of a list or object that holds up to ``depth`` levels of others."""
+    inner = ""
+    for _ in range(depth + 1):
+        inner = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner and "|" + inner})*+[\]}}]'
+    return inner
+
+
+# A member of a JSON object: its name, and its value as text, list or object, or number.
+_MEMBER = rf'"((?:[^"\\]++|\\.)*+)"\s*+:\s*+({_STRING}|{_nested(MOST_NESTED)}|[^,}}\s]++)'
 
 
 def request_key_text(url: Column, params_json: Column) -> Column:

@@ -34,7 +34,9 @@ def strip_lead_suffix(name: Column) -> Column:
 def _is_object(body: Column, nothing_parsed: Column) -> Column:
     """Whether the whole body is a JSON object; keys are scanned only where the typed parse found nothing."""
     enclosed = body.rlike(r"(?s)\A\s*\{.*\}\s*\z")
-    return F.coalesce(enclosed & F.when(nothing_parsed, F.json_object_keys(body).isNotNull()).otherwise(F.lit(True)), F.lit(False))
+    # With a brace closed before the end, a second object may follow the first; as a list they would be no single value.
+    alone = body.rlike(r"\A[^}]*+\}\s*+\z") | (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+    return F.coalesce(enclosed & alone & F.when(nothing_parsed, F.json_object_keys(body).isNotNull()).otherwise(F.lit(True)), F.lit(False))
 
 
 # Whatever precedes a number (anything but digits and signs, and whole strings), then the number.

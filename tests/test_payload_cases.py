@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from solarlake.functions.keys import request_key_text
 from solarlake.functions.payloads import numbers_as_text
 from solarlake.operators import decode, requests
 from solarlake.operators.requests import InvalidRequests, enforce
@@ -213,8 +214,8 @@ def test_chunks_tile_ranges_exactly(spark):
 
 def test_backfill_checks_first_rule_wins_and_enforce(spark):
     rows = [(1, " PES", 10, dt.date(2025, 5, 1), dt.date(2025, 5, 2), None),
-            (2, "solar", 10, dt.date(2025, 5, 2), dt.date(2025, 5, 1), None),
-            (3, "gsp", 7, dt.date(2025, 5, 2), dt.date(2025, 5, 1), None),
+            (2, "solar", 10, dt.date(2024, 8, 19), dt.date(2024, 7, 30), None),
+            (3, "gsp", 212, dt.date(2024, 8, 19), dt.date(2024, 7, 30), None),
             (4, "gsp", 7, None, dt.date(2025, 5, 1), None)]
     checked = requests.backfill_checks(spark.createDataFrame(rows, RANGES))
     assert [r.error for r in checked.orderBy("order_id").collect()] == [
@@ -309,3 +310,19 @@ def test_request_keys_keep_the_text_of_values(spark):
     (row,) = spark.createDataFrame([("u", params)], "url string, params string").select(
         request_key_text(F.col("url"), F.col("params"))).collect()
     assert row[0] == '{"params": {"a": [1, 2], "b": 52.0, "c": "x, \\u00e9", "d": 1e-5, "e": null}, "url": "u"}'
+
+
+def test_request_keys_take_nested_and_long_values(spark):
+    values = {"a": '[[1, 2], {"k": "]}"}, 3]', "b": '"' + "x\\\\" * 50_000 + '"', "c": "[" * 20 + "]" * 20, "d": '{"e":  {"f": []}}', "g": "-1.50"}
+    params = "{" + ", ".join(f'"{k}":{v}' for k, v in reversed(values.items())) + "}"
+    frame = spark.createDataFrame([("u", params)], "url string, params string")
+    (row,) = frame.select(request_key_text(F.col("url"), F.col("params")).alias("t")).collect()
+    assert row.t == '{"params": {' + ", ".join(f'"{k}": {v}' for k, v in values.items()) + '}, "url": "u"}'
+
+
+def test_two_objects_in_one_body_are_not_json(spark):
+    one = '{"meta": ["pes_id"], "data": [[17]]}'
+    bodies = [one, f"{one} {one}", f"{one}, {one}", one + "}", one[:-1] + ', "x": {"y": "} {"}} ', f'{one}, "x": {{}}']
+    assert problems(decode.with_generation_payload(pv_frame(spark, bodies))) == [None, "not json", "not json", "not json", None, "not json"]
+    hourly = '{"hourly": {"time": ["2024-01-01T00:00"]}}'
+    assert problems(decode.with_weather_payload(weather_frame(spark, [hourly, hourly * 2]))) == [None, "not json"]
