@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarlake.functions.time import parse_utc_instant
+from solarlake.functions.time import parse_utc_instant, utc_date
 from solarlake.operators.requests import backfill_checks, enforce, weather_request_checks
 from solarlake.plans import ingest, lake
 from solarlake.plans.fetch import (
@@ -63,7 +63,7 @@ def backfill_outturn(
     if store is None:
         empty = requests.limit(0)
         return BackfillRun(quarantine, fetched, empty, empty)
-    served = ingest.outturn_backfill(valid.drop("error"), store, newest=True)
+    served = ingest.outturn_backfill(valid.drop("error"), store, newest=True, checked=True)
     lake.merge_outturn(served.rows, lake_path)
     return BackfillRun(quarantine, fetched, served.unserved_chunks, served.rows)
 
@@ -130,10 +130,11 @@ def capture_vintage(
     """Capture what is published now for every region and append it to the vintage table.
 
     Responses land in ``landing_path`` (never in the cache store), stamped
-    with the one capture instant; the decoded rows are appended to the
-    vintage table, where a capture already present is skipped. Returns the
-    landed responses of this run. The same landing folder can feed the
-    streaming ingestion instead of this batch append.
+    with the one capture instant and in a folder for its UTC day, the only one
+    that is read back. The decoded rows are appended to the vintage table, where
+    a capture already present is skipped. Returns the landed responses of this
+    run. The same landing folder can feed the streaming ingestion instead of
+    this batch append.
     """
     from solarlake.plans.fetch import capture_request_table
     from solarlake.sources.http import fetch_requests
@@ -143,8 +144,10 @@ def capture_vintage(
     kwargs = {"sleep": sleep} if sleep is not None else {}
     fetched = fetch_requests(requests, transport_factory, policy, partitions, **kwargs).withColumn(
         "response_id", F.xxhash64("namespace", "request_key", "fetched_at"))
-    fetched.write.mode("append").parquet(landing_path)
-    landed = spark.read.parquet(landing_path).filter(
-        F.col("captured_at_utc") == parse_utc_instant(F.lit(captured_at)))
+    dated = fetched.withColumn("capture_date", utc_date("captured_at_utc"))
+    dated.write.mode("append").partitionBy("capture_date").parquet(landing_path)
+    at = parse_utc_instant(F.lit(captured_at))
+    same_day = spark.read.parquet(landing_path).filter(F.col("capture_date") == utc_date(at))
+    landed = same_day.filter(F.col("captured_at_utc") == at).drop("capture_date")
     lake.append_vintage(ingest.vintage_capture(landed), table_path)
     return landed

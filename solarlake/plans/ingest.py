@@ -27,6 +27,8 @@ from solarlake.schemas import OUTTURN_COLUMNS, PV_NAMESPACE, VINTAGE_COLUMNS, VI
 
 CHUNK_KEY = ["entity_type", "region_id", "chunk_start", "chunk_end"]
 RESPONSE_CHUNK_KEY = ["entity_type", "region_id", "start_date", "end_date"]
+#: A capture that landed twice has all of these in common.
+CAPTURE_KEY = ["entity_type", "region_id", "captured_at_utc", "body_hash"]
 
 
 def outturn_responses(pv: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ class OutturnBackfill:
 
 
 def outturn_backfill(
-    ranges: DataFrame, pv: DataFrame, on_error: str = "fail", newest: bool = False
+    ranges: DataFrame, pv: DataFrame, on_error: str = "fail", newest: bool = False, checked: bool = False
 ) -> OutturnBackfill:
     """Settled half-hourly rows for every requested region and range, from stored responses.
 
@@ -80,12 +82,18 @@ def outturn_backfill(
     deduplicated. Ranges that fail the checks fail the run, or with
     ``on_error="quarantine"`` go to ``quarantine`` while the valid ranges
     proceed; chunks no stored response serves go to ``unserved_chunks``.
+
+    Only responses for the requested chunks are parsed to find the usable
+    ones. A store that took in nothing but usable responses is ``checked``:
+    there, only the bodies served are parsed.
     """
-    checked = backfill_checks(ranges)
-    _, quarantine = enforce(checked, on_error)
+    _, quarantine = enforce(backfill_checks(ranges), on_error)
     chunks = backfill_chunks(ranges)
-    stored = with_generation_payload(pv.filter(F.col("namespace") == PV_NAMESPACE))
-    winners = _earliest(stored, RESPONSE_CHUNK_KEY, usable_only=True, newest=newest)
+    asked = chunks.withColumnsRenamed({"chunk_start": "start_date", "chunk_end": "end_date"})
+    stored = pv.filter(F.col("namespace") == PV_NAMESPACE).join(asked, RESPONSE_CHUNK_KEY, "left_semi")
+    if not checked:
+        stored = with_generation_payload(stored)
+    winners = _earliest(stored, RESPONSE_CHUNK_KEY, usable_only=not checked, newest=newest)
     served = chunks.join(
         winners.withColumnsRenamed({"start_date": "chunk_start", "end_date": "chunk_end"}), on=CHUNK_KEY)
     unserved = chunks.join(served.select(*CHUNK_KEY), on=CHUNK_KEY, how="left_anti")
@@ -94,6 +102,12 @@ def outturn_backfill(
     return OutturnBackfill(rows.select(*OUTTURN_COLUMNS), quarantine, unserved)
 
 
+def distinct_captures(pv: DataFrame) -> DataFrame:
+    """One row for each capture and body that landed: ``CAPTURE_KEY`` and the lowest ``response_id``."""
+    captures = pv.filter(F.col("namespace") == VINTAGE_NAMESPACE).withColumn("body_hash", F.sha2("body", 256))
+    return captures.groupBy(*CAPTURE_KEY).agg(F.min("response_id").alias("response_id"))
+
+
 def vintage_capture(pv: DataFrame) -> DataFrame:
     """Landed 24-hour captures as vintage rows stamped with their capture instant.
 
@@ -101,10 +115,7 @@ def vintage_capture(pv: DataFrame) -> DataFrame:
     recurs in every capture that covered it.
     """
     captures = pv.filter(F.col("namespace") == VINTAGE_NAMESPACE)
-    once = captures.withColumn("_body_hash", F.sha2("body", 256)).groupBy(
-        "entity_type", "region_id", "captured_at_utc", "_body_hash"
-    ).agg(F.min("response_id").alias("response_id"))
-    kept = captures.join(once.select("response_id"), on="response_id", how="left_semi")
+    kept = captures.join(distinct_captures(pv).select("response_id"), on="response_id", how="left_semi")
     rows = generation_rows(usable(with_generation_payload(kept)), carry=("captured_at_utc",)).filter(
         F.col("time").isNotNull())
     return rows.select(*VINTAGE_COLUMNS)

@@ -1,13 +1,13 @@
 """Structured Streaming jobs for captures of published values.
 
-``vintage_stream`` ingests landed capture responses as they arrive and
-appends decoded rows to a vintage table. The Parquet file sink commits each
-micro-batch through its metadata log, so together with the checkpoint a
-restart neither loses nor repeats rows. There is no watermark on ``time``
-and no deduplication by period: a period legitimately recurs in every
-capture that covered it, and late-landing captures are kept. Only a capture
-landed twice with an identical body is collapsed, which keeps one small
-state entry per capture (a hash, never the body).
+``start_vintage_stream`` ingests landed capture responses as they arrive and
+appends decoded rows to a vintage table. Each micro-batch writes files of its
+own, which a retry after a stop writes anew, so a restart neither loses nor
+repeats rows. There is no deduplication by period: a period legitimately
+recurs in every capture that covered it, and captures may land however late.
+Only a capture landed twice with an identical body is collapsed. What landed
+before is looked up in the table itself, in the capture days of the batch, so
+the stream keeps no state that would grow with the captures.
 
 ``stream_latest_published`` keeps, per period, the newest published value
 in the state store and writes the updated periods of every micro-batch.
@@ -17,6 +17,7 @@ late capture can never replace a newer one.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from solarlake.functions.time import utc_date
 from solarlake.operators.decode import generation_rows, usable, with_generation_payload
+from solarlake.plans.ingest import CAPTURE_KEY, distinct_captures
+from solarlake.plans.lake import path_exists
 from solarlake.schemas import PV_RESPONSES, VINTAGE, VINTAGE_COLUMNS, VINTAGE_NAMESPACE
 
 QUARANTINE_COLUMNS = ["response_id", "request_key", "entity_type", "region_id", "captured_at_utc", "problem"]
@@ -44,30 +47,56 @@ def landed_responses(spark: SparkSession, landed: str) -> DataFrame:
     return spark.readStream.schema(PV_RESPONSES).option("maxFilesPerTrigger", 1000).parquet(landed)
 
 
+def _known_captures(spark: SparkSession, path: str, days: list[dt.date], batch_id: int) -> DataFrame:
+    """Captures of ``days``, or without an instant, that batches other than ``batch_id`` wrote to ``path``."""
+    schema = "capture string, capture_date date, batch long"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).select("capture")
+    day = F.col("capture_date")
+    written = spark.read.schema(schema).parquet(path)
+    return written.filter((day.isin(days) | day.isNull()) & (F.col("batch") != batch_id)).select("capture").distinct()
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    dated = rows.withColumn("capture_date", utc_date("captured_at_utc")).withColumn("batch", F.lit(batch_id))
+    # A retried batch replaces its own files and no others.
+    (dated.hint("rebalance", "capture_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("capture_date", "batch").parquet(path))
+
+
 def start_vintage_stream(
     responses: DataFrame, paths: VintageStreamPaths, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the capture ingestion and its quarantine; returns both queries."""
-    captures = responses.filter(F.col("namespace") == VINTAGE_NAMESPACE).withColumn(
-        "_body_hash", F.sha2("body", 256))
-    once = captures.dropDuplicates(["entity_type", "region_id", "captured_at_utc", "_body_hash"])
-    checked = with_generation_payload(once)
-    rows = generation_rows(usable(checked), carry=("captured_at_utc",)).filter(
-        F.col("time").isNotNull()).select(*VINTAGE_COLUMNS).withColumn(
-        "capture_date", utc_date("captured_at_utc"))
-    bad = checked.select(*[c for c in QUARANTINE_COLUMNS if c != "problem"],
-                         F.col("payload.problem").alias("problem")).filter(F.col("problem").isNotNull())
-
-    def writer(df: DataFrame, path: str, checkpoint: str, partitions: list[str]):
-        w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-        if partitions:
-            w = w.partitionBy(*partitions)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start(path)
-
-    main = writer(rows, paths.table, f"{paths.checkpoint}/table", ["capture_date"])
-    quarantine = writer(bad, paths.quarantine, f"{paths.checkpoint}/quarantine", [])
-    return [main, quarantine]
+    """Start the capture ingestion, unusable payloads to the quarantine; returns the running query.
+
+    ``paths`` belong to one stream: another stream would count its batches
+    from 0 again and replace what this one wrote.
+    """
+
+    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Rows name the region that the body states, so they carry what identifies the response.
+        identity = F.sha2(F.to_json(F.struct(*CAPTURE_KEY)), 256).alias("capture")
+        day = utc_date("captured_at_utc").alias("day")
+        captures = distinct_captures(batch).select("response_id", identity, day).persist()
+        try:
+            days = [r.day for r in captures.select("day").distinct().collect() if r.day]
+            new = captures.select("response_id", "capture")
+            for path in (paths.table, paths.quarantine):
+                new = new.join(_known_captures(spark, path, days, batch_id), "capture", "left_anti")
+            checked = with_generation_payload(batch.join(new, "response_id"))
+            rows = generation_rows(usable(checked), carry=("captured_at_utc", "capture")).filter("time is not null")
+            _write_batch(rows.select(*VINTAGE_COLUMNS, "capture"), paths.table, batch_id)
+            problem = F.col("payload.problem").alias("problem")
+            bad = checked.select(*QUARANTINE_COLUMNS[:-1], problem, "capture").filter("problem is not null")
+            _write_batch(bad, paths.quarantine, batch_id)
+        finally:
+            captures.unpersist()
+
+    captures = responses.filter(F.col("namespace") == VINTAGE_NAMESPACE)
+    w = captures.writeStream.option("checkpointLocation", f"{paths.checkpoint}/captures").foreachBatch(ingest_batch)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return [w.start()]
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
@@ -79,7 +108,9 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 
 def read_vintage_stream_table(spark: SparkSession, path: str) -> DataFrame:
-    """The vintage table a stream wrote, read through the sink's commit log."""
+    """The vintage table a stream wrote; empty if no capture has landed yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], VINTAGE).select(*VINTAGE_COLUMNS)
     return spark.read.schema(VINTAGE).parquet(path).select(*VINTAGE_COLUMNS)
 
 

@@ -159,6 +159,39 @@ def test_vintage_stream_restarts_without_duplicates(spark, scratch):
     assert spark.read.parquet(paths.quarantine).count() == 1
 
 
+def test_capture_stream_keeps_no_state_and_knows_what_landed_before(spark, scratch):
+    from solarlake.plans.lake import folder_names
+    landing = f"{scratch}/landing"
+    at = dt.datetime(2025, 5, 3, 9, 5, tzinfo=UTC)
+    late = dt.datetime(2025, 4, 2, 9, 5, tzinfo=UTC)
+    body = capture_body(10, [("2025-05-03T08:30:00Z", 3.0)])
+    bad = '{"detail": "made up for the test"}'
+    paths = streams.VintageStreamPaths(f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/ckpt")
+
+    def land(name, rows):
+        landed(spark, rows).write.parquet(f"{landing}/{name}")
+        source = streams.landed_responses(spark, f"{landing}/*")
+        streams.run_until_caught_up(streams.start_vintage_stream(source, paths))
+        table = streams.read_vintage_stream_table(spark, paths.table)
+        return table.count(), spark.read.parquet(paths.quarantine).count()
+
+    assert land("a", [capture_row(1, 10, at, body), capture_row(2, 10, None, body), capture_row(3, 10, at, bad)]) == (2, 1)
+    # The same captures once more, under new ids.
+    assert land("b", [capture_row(4, 10, at, body), capture_row(5, 10, None, body), capture_row(6, 10, at, bad)]) == (2, 1)
+    # A month late, a body of another region's request, and one that the feed has revised.
+    revised = capture_body(10, [("2025-05-03T08:30:00Z", 3.5)])
+    assert land("c", [capture_row(7, 10, late, body), capture_row(8, 11, at, body), capture_row(9, 10, at, revised)]) == (5, 1)
+    assert "state" not in folder_names(spark, f"{paths.checkpoint}/captures")
+
+
+def test_retried_capture_batch_replaces_only_its_own_rows(spark, scratch):
+    at = dt.datetime(2025, 5, 3, 9, 5, tzinfo=UTC)
+    rows = vintage_rows(spark, at, [(at, 1.0)]).withColumn("capture", F.lit("x"))
+    for batch in (0, 1, 1):
+        streams._write_batch(rows, f"{scratch}/table", batch)
+    assert streams.read_vintage_stream_table(spark, f"{scratch}/table").count() == 2
+
+
 def test_latest_published_state_ignores_late_older_captures(spark, scratch):
     src = f"{scratch}/vintage_src"
     t = dt.datetime(2025, 5, 1, 12, tzinfo=UTC)
@@ -311,6 +344,14 @@ def test_capture_job_stamps_one_instant_and_reruns_add_nothing(spark, scratch):
     assert {r.captured_at_utc for r in table.collect()} == {dt.datetime(2025, 5, 1, 13, 5)}
     capture_vintage(regions, at, *args, sleep=no_wait)
     assert lake.read_vintage_table(spark, f"{scratch}/vintage").count() == 2 * 48
+    next_day = capture_vintage(regions, "2025-05-02T13:05:00Z", *args, sleep=no_wait)
+    assert next_day.count() == 2
+    [folder] = {f.rsplit("/", 2)[1] for f in next_day.select("_metadata.file_path").toPandas()["file_path"]}
+    assert folder == "capture_date=2025-05-02"
+    # The stream reads the same landing folder, whose days are folders.
+    paths = streams.VintageStreamPaths(f"{scratch}/streamed", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    streams.run_until_caught_up(streams.start_vintage_stream(streams.landed_responses(spark, f"{scratch}/landing"), paths))
+    assert streams.read_vintage_stream_table(spark, paths.table).count() == 4 * 48
 
 
 def test_range_reads_prune_to_the_months_in_range(spark, scratch):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from solarlake.plans import ingest_jobs, lake, projections, settled_reports, vintage_reports, weather_reports
+from solarlake.plans import ingest, ingest_jobs, lake, projections, settled_reports, vintage_reports, weather_reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -57,3 +57,14 @@ def test_lake_reads_prune_partitions(spark, sf01, scratch):
     df = lake.read_outturn_lake(spark, path).filter("entity_type = 'pes' AND month = '2024-11'")
     plan = executed_plan(df)
     assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_checked_store_is_parsed_only_for_the_bodies_served(spark, sf01):
+    ranges, pv = ingest_jobs.backfill_ranges(spark, sf01), ingest_jobs.pv_responses(spark, sf01)
+    usable = pv.join(ingest_jobs.run_payload_checks(spark, sf01).filter("kind = 'generation' and problem is null"), "response_id", "left_semi")
+    served = ingest.outturn_backfill(ranges, usable, on_error="quarantine", checked=True).rows
+    full = ingest.outturn_backfill(ranges, pv, on_error="quarantine").rows
+    assert served.exceptAll(full).isEmpty() and full.exceptAll(served).isEmpty()
+    of_raw = executed_plan(ingest.outturn_backfill(ranges, pv, on_error="quarantine").rows)
+    of_store = executed_plan(ingest.outturn_backfill(ranges, pv, on_error="quarantine", checked=True).rows)
+    assert of_store.count("from_json(StructField(meta") < of_raw.count("from_json(StructField(meta")
