@@ -149,6 +149,18 @@ def plausible(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.
     return pd.Series((most[:, 0] >= sought - 1e-9) & (close >= best(0.0, most) - LOG_ODDS))
 
 
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The nodes of each bucket that holds several: one row per bucket and node, and whether the node leads there."""
+    bands = [F.xxhash64(F.lit(i), F.slice("sketch", i * BAND_REGISTERS + 1, BAND_REGISTERS)) for i in range(BANDS)]
+    spots = nodes.select("node", "n_shingles", "sketch", F.explode(F.array(*bands)).alias("bucket"))
+    order = F.struct(F.xxhash64("bucket", "node"), "node")
+    shared = spots.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order)["node"].alias("lead")).where("n > 1")
+    # Spark's size estimate leaves out that each node has a row per band, so it
+    # would broadcast far more than its limit through the driver.
+    met = spots.hint("merge").join(shared, "bucket")
+    return met.withColumn("leads", F.col("node") == F.col("lead")).drop("n", "lead")
+
+
 def _near_leaders(live: DataFrame) -> DataFrame:
     """Pairs of a bucket's leading node ``a`` and another node ``b`` of it that may be similar enough.
 
@@ -237,11 +249,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
-    bands = [F.xxhash64(F.lit(i), F.slice("sketch", i * BAND_REGISTERS + 1, BAND_REGISTERS)) for i in range(BANDS)]
-    spots = nodes.select("node", "n_shingles", "sketch", F.explode(F.array(*bands)).alias("bucket"))
-    order = F.struct(F.xxhash64("bucket", "node"), "node")
-    shared = spots.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order)["node"].alias("lead")).where("n > 1")
-    live = staged(spots.join(shared, "bucket").withColumn("leads", F.col("node") == F.col("lead")).drop("n", "lead"), "buckets")
+    live = staged(shared_buckets(nodes), "buckets")
 
     wanted = nodes.join(live.select("node").distinct(), "node", "left_semi").select("node", "pick.*")
     texts = keyed.alias("d").join(

@@ -65,6 +65,15 @@ def test_one_document_of_each_near_duplicate_group_stays(docs, rows):
     assert sorted(got) == sorted(want)
 
 
+def test_rows_of_every_band_are_not_broadcast(spark):
+    sketch = "transform(sequence(1, 64), i -> smallint(i * (id % 20))) AS sketch"
+    nodes = spark.range(40).selectExpr("id AS node", "5L AS n_shingles", sketch)
+    met = near_text.shared_buckets(nodes)
+    assert "BroadcastExchange" not in met._jdf.queryExecution().executedPlan().toString()
+    assert met.count() == 40 * near_text.BANDS
+    assert met.where("leads").count() == 20 * near_text.BANDS
+
+
 def test_benchmark_hits(spark, docs, rows, monkeypatch):
     draw = random.Random(5)
     long = [r[1].split(" ") for r in rows if r[1] and len(r[1].split(" ")) > 100]
