@@ -180,7 +180,7 @@ def _sizes_fit() -> Column:
     return F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * MIN_PERCENT
 
 
-def _sharing_rare_shingles(live: DataFrame, sets: DataFrame) -> DataFrame:
+def sharing_rare_shingles(live: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of nodes of different ``label`` that may be similar enough, by their rarest shingles.
 
     Two sets of the similarity sought share one of the rarest shingles of each:
@@ -203,7 +203,9 @@ def _sharing_rare_shingles(live: DataFrame, sets: DataFrame) -> DataFrame:
     differing = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     close = F.aggregate(differing, F.lit(0), lambda n, d: n + d) <= MOST_DIFFERENT
     apart = (F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b"))
-    met = a.join(b, "shingle").where(apart & _sizes_fit() & ~F.arrays_overlap("earlier_a", "earlier_b") & close)
+    # The files hold the repeated bits once, so Spark would take the rows for
+    # much smaller than they are, and broadcast them.
+    met = a.hint("merge").join(b, "shingle").where(apart & _sizes_fit() & ~F.arrays_overlap("earlier_a", "earlier_b") & close)
     return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
@@ -264,7 +266,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = live.select("bucket", "node", "n_shingles").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     split = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     apart = staged(placed.join(split, "bucket").select("node", "label", "n_shingles").distinct(), "apart")
-    further = _confirmed(_sharing_rare_shingles(apart, sets), sets)
+    further = _confirmed(sharing_rare_shingles(apart, sets), sets)
     labels = components(links.unionByName(further))
     named = nodes.select("digest", "low_id", "node").join(labels, "node", "left")
     named = named.select("digest", "low_id", F.coalesce("label", "node").alias("label"))

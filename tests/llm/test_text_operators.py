@@ -74,6 +74,14 @@ def test_rows_of_every_band_are_not_broadcast(spark):
     assert met.where("leads").count() == 20 * near_text.BANDS
 
 
+def test_rows_of_rare_shingles_are_not_broadcast(spark):
+    live = spark.range(6).selectExpr("id AS node", "id AS label", "20L AS n_shingles")
+    sets = spark.range(6).selectExpr("id AS node", "transform(sequence(1, 20), i -> xxhash64(i, id div 2)) AS shingles")
+    met = near_text.sharing_rare_shingles(live, sets)
+    assert "BroadcastExchange" not in met._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(pair) for pair in met.collect()} == {(0, 1), (2, 3), (4, 5)}
+
+
 def test_benchmark_hits(spark, docs, rows, monkeypatch):
     draw = random.Random(5)
     long = [r[1].split(" ") for r in rows if r[1] and len(r[1].split(" ")) > 100]
